@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swellgrade.functions.text import ustrip
+from swellgrade.functions.text import ustrip_sql
 
 
 def struct_of_variants(keys: Iterable[str]) -> str:
@@ -39,12 +39,18 @@ def is_json_string(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
-def first_named_string(obj: Column, keys: Iterable[str]) -> Column:
-    """First key whose value is a JSON string that is not blank, stripped."""
-    out = None
+def first_named_string_sql(obj: str, keys: Iterable[str]) -> str:
+    """SQL: first key of struct `obj` whose value is a JSON string that is not
+    blank after stripping Unicode white space, stripped; NULL if none."""
+    whens = []
     for k in keys:
-        field = obj[k]
-        text = ustrip(as_text(field))
-        ok = field.isNotNull() & is_json_string(field) & (F.length(text) > 0)
-        out = F.when(ok, text) if out is None else out.when(ok, text)
-    return out
+        field = f"{obj}.`{k}`"
+        text = ustrip_sql(f"try_variant_get({field}, '$', 'string')")
+        whens.append(
+            f"WHEN {field} IS NOT NULL AND schema_of_variant({field}) = 'STRING' AND length({text}) > 0 THEN {text}"
+        )
+    return "CASE " + " ".join(whens) + " END"
+
+
+def first_named_string(obj: str, keys: Iterable[str]) -> Column:
+    return F.expr(first_named_string_sql(obj, keys))

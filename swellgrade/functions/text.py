@@ -13,6 +13,18 @@ NAN_PATTERN = r"^\s*[+-]?[nN][aA][nN]\s*$"
 _USTRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+def ustrip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, r'{_USTRIP_PATTERN}', '')"
+
+
+def is_decimal_sql(expr: str) -> str:
+    return f"({expr} RLIKE r'{DECIMAL_PATTERN}')"
+
+
+def is_nan_sql(expr: str) -> str:
+    return f"({expr} RLIKE r'{NAN_PATTERN}')"
+
+
 def spot_id_from_url(url: Column) -> Column:
     """Spot id of a registry URL: trailing '/' removed, then the last segment.
 

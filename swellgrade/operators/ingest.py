@@ -24,8 +24,8 @@ from swellgrade.config import (
     SPOT_NAME_KEYS,
     VARIABLES,
 )
-from swellgrade.functions.payload import as_object, as_string_array, as_text, first_named_string
-from swellgrade.functions.text import is_decimal_text, is_nan_text
+from swellgrade.functions.payload import as_object, first_named_string_sql
+from swellgrade.functions.text import is_decimal_sql, is_nan_sql
 from swellgrade.functions.timecols import ts_from_seconds
 
 BODY_KEYS = MODEL_NAME_KEYS + SPOT_NAME_KEYS + ("fcst",)
@@ -73,12 +73,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _first_present(fc: Column, keys: tuple[str, ...], value_of) -> Column:
-    out = None
-    for k in keys:
-        present = fc[k].isNotNull()
-        out = F.when(present, value_of(k)) if out is None else out.when(present, value_of(k))
-    return out
+def _first_present_sql(fc: str, keys: tuple[str, ...], value_of) -> str:
+    whens = " ".join(f"WHEN {fc}.`{k}` IS NOT NULL THEN {value_of(k)}" for k in keys)
+    return f"CASE {whens} END"
 
 
 def accepted_payloads(responses: DataFrame) -> DataFrame:
@@ -88,30 +85,27 @@ def accepted_payloads(responses: DataFrame) -> DataFrame:
     """
     acc = annotate_outcomes(responses).filter(F.col("accepted"))
     acc = acc.withColumn("fc", as_object(F.col("payload")["fcst"], FCST_KEYS))
-    fc = F.col("fc")
-    empty = F.array().cast("array<string>")
     cols = {}
     for var, keys in SERIES_ALIASES.items():
-        chosen = _first_present(fc, keys, lambda k: fc[k])
-        cols[var] = F.coalesce(as_string_array(chosen), empty)
-    cols["precip_key"] = _first_present(fc, SERIES_ALIASES["precipitation_mm"], F.lit)
-    cols["temp_key"] = _first_present(fc, SERIES_ALIASES["temperature_c"], F.lit)
-    hours = F.array_compact(as_string_array(fc["hours"]))
-    cols["hours"] = hours
-    init_present = fc["initstamp"].isNotNull()
-    init_text = as_text(fc["initstamp"])
-    cols["init_ok"] = ~init_present | F.coalesce(is_decimal_text(init_text), F.lit(False))
-    cols["base_epoch"] = F.when(~init_present, F.lit(0).cast("bigint")).otherwise(
-        init_text.try_cast("double").try_cast("bigint")
+        chosen = _first_present_sql("fc", keys, lambda k: f"fc.`{k}`")
+        cols[var] = F.expr(f"coalesce(try_variant_get({chosen}, '$', 'array<string>'), CAST(array() AS array<string>))")
+    cols["precip_key"] = F.expr(_first_present_sql("fc", SERIES_ALIASES["precipitation_mm"], lambda k: f"'{k}'"))
+    cols["temp_key"] = F.expr(_first_present_sql("fc", SERIES_ALIASES["temperature_c"], lambda k: f"'{k}'"))
+    cols["hours"] = F.expr("array_compact(try_variant_get(fc.hours, '$', 'array<string>'))")
+    init_text = "try_variant_get(fc.initstamp, '$', 'string')"
+    cols["init_ok"] = F.expr(f"fc.initstamp IS NULL OR coalesce({is_decimal_sql(init_text)}, false)")
+    cols["base_epoch"] = F.expr(
+        f"CASE WHEN fc.initstamp IS NULL THEN 0L ELSE try_cast(try_cast({init_text} AS DOUBLE) AS BIGINT) END"
     )
-    cols["hours_ok"] = F.coalesce(F.forall(hours, lambda h: is_decimal_text(h)), F.lit(True))
-    out = acc.withColumns(cols)
-    reason = (
-        F.when(fc.isNull(), F.lit("fcst_not_object"))
-        .when(~F.col("init_ok"), F.lit("bad_initstamp"))
-        .when(~F.col("hours_ok"), F.lit("bad_hours"))
+    cols["hours_ok"] = F.expr(f"coalesce(forall(hours, h -> {is_decimal_sql('h')}), true)")
+    cols["reject_reason"] = F.expr(
+        "CASE WHEN fc IS NULL THEN 'fcst_not_object' WHEN NOT init_ok THEN 'bad_initstamp' "
+        "WHEN NOT hours_ok THEN 'bad_hours' END"
     )
-    return out.withColumn("reject_reason", reason)
+    out = acc
+    out = acc.withColumns({k: v for k, v in cols.items() if k not in ("hours_ok", "reject_reason")})
+    out = out.withColumn("hours_ok", cols["hours_ok"])
+    return out.withColumn("reject_reason", cols["reject_reason"])
 
 
 def resolve_series(responses: DataFrame) -> DataFrame:
@@ -126,25 +120,26 @@ def explode_series(payloads: DataFrame) -> DataFrame:
     cell of every variable at the same position (NULL past a short series)."""
     usable = payloads.filter(F.col("reject_reason").isNull())
     rows = usable.select("*", F.posexplode("hours").alias("pos", "_hour"))
-    cells = {RAW[v]: F.get(F.col(v), F.col("pos")) for v in VARIABLES}
+    cells = {RAW[v]: F.expr(f"get(`{v}`, pos)") for v in VARIABLES}
     return rows.withColumns(
-        {"hour_offset": F.col("_hour").try_cast("double").try_cast("bigint"), **cells}
+        {"hour_offset": F.expr("try_cast(try_cast(_hour AS DOUBLE) AS BIGINT)"), **cells}
     ).drop("_hour")
 
 
 def with_valid_time(hours: DataFrame) -> DataFrame:
     """ts = base_epoch + 3600 * hour_offset as a UTC instant; NULL when the
     sum leaves the representable range."""
-    secs = F.try_add(F.col("base_epoch"), F.try_multiply(F.col("hour_offset"), F.lit(3600).cast("bigint")))
+    secs = F.expr("try_add(base_epoch, try_multiply(hour_offset, 3600L))")
     return hours.withColumn("ts", ts_from_seconds(secs))
 
 
-def _cell(raw: Column) -> tuple[Column, Column]:
-    """(value, bad) of one raw cell."""
-    missing = raw.isNull() | raw.isin(*MISSING_MARKERS) | is_nan_text(raw)
-    number = is_decimal_text(raw)
-    value = F.when(~missing & number, raw.try_cast("double"))
-    return value, ~missing & ~number
+def _cell_sql(raw: str) -> tuple[str, str]:
+    """(value, bad) SQL of one raw cell."""
+    markers = ", ".join(f"'{m}'" for m in MISSING_MARKERS)
+    missing = f"({raw} IS NULL OR {raw} IN ({markers}) OR {is_nan_sql(raw)})"
+    number = is_decimal_sql(raw)
+    value = f"CASE WHEN NOT {missing} AND {number} THEN try_cast({raw} AS DOUBLE) END"
+    return value, f"(NOT {missing} AND NOT {number})"
 
 
 def with_cleaned_cells(hours: DataFrame) -> DataFrame:
@@ -152,10 +147,10 @@ def with_cleaned_cells(hours: DataFrame) -> DataFrame:
     cols = {}
     bad_list = []
     for v in VARIABLES:
-        value, bad = _cell(F.col(RAW[v]))
-        cols[CLEAN_NAME[v]] = value
-        bad_list.append(F.when(bad, F.concat(F.lit(v + "="), F.col(RAW[v]))))
-    cols["bad_values"] = F.filter(F.array(*bad_list), lambda x: x.isNotNull())
+        value, bad = _cell_sql(f"`{RAW[v]}`")
+        cols[CLEAN_NAME[v]] = F.expr(value)
+        bad_list.append(f"CASE WHEN {bad} THEN concat('{v}=', `{RAW[v]}`) END")
+    cols["bad_values"] = F.expr(f"filter(array({', '.join(bad_list)}), x -> x IS NOT NULL)")
     out = hours.withColumns(cols)
     return out.withColumn("bad", F.size("bad_values") > 0)
 
@@ -178,10 +173,9 @@ def with_model_names(payloads: DataFrame, models: DataFrame) -> DataFrame:
     so it is broadcast."""
     cat = F.broadcast(models.select("model_id", "catalog_name").dropDuplicates(["model_id"]))
     joined = payloads.join(cat, "model_id", "left")
-    name = F.coalesce(
-        first_named_string(F.col("payload"), MODEL_NAME_KEYS),
-        F.col("catalog_name"),
-        F.concat(F.lit("Model "), F.col("model_id").cast("string")),
+    name = F.expr(
+        f"coalesce({first_named_string_sql('payload', MODEL_NAME_KEYS)}, catalog_name, "
+        "concat('Model ', CAST(model_id AS STRING)))"
     )
     return joined.withColumn("model", name).drop("catalog_name")
 
@@ -191,13 +185,14 @@ def resolve_model_names(responses: DataFrame, models: DataFrame) -> DataFrame:
     return with_model_names(acc, models).select("response_id", "model_id", "model")
 
 
-def forecast_rows(payloads: DataFrame, models: DataFrame) -> DataFrame:
-    """Typed forecast rows of usable payloads (see `parse_forecasts`)."""
+def forecast_rows(payloads: DataFrame, models: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed forecast rows of usable payloads (see `parse_forecasts`);
+    `extra` payload columns (such as request_pos) are kept."""
     named = with_model_names(payloads, models)
     hours = with_valid_time(explode_series(named))
     cleaned = with_cleaned_cells(hours).filter(~F.col("bad"))
     conv = convert_units(cleaned)
-    return conv.select(*FORECAST_COLUMNS)
+    return conv.select(*FORECAST_COLUMNS, *extra)
 
 
 def parse_forecasts(responses: DataFrame, models: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def resolve_spot_names(responses: DataFrame, payloads: DataFrame, spots: DataFra
             F.struct(
                 F.col("request_pos"),
                 F.col("response_id"),
-                first_named_string(F.col("payload"), SPOT_NAME_KEYS).alias("name"),
+                first_named_string("payload", SPOT_NAME_KEYS).alias("name"),
             ).alias("cand"),
         )
         .groupBy("spot_id", "fetched_at")

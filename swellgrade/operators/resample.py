@@ -88,20 +88,16 @@ def interpolate(segs: DataFrame, grids: DataFrame) -> DataFrame:
     return rows.select(*GRID, "model", "variable", "k", "t", value.alias("value"))
 
 
-def _ordered_mean(vals, variable: str):
+def _ordered_mean_sql(vals: str, variable: str) -> str:
     """Mean of one variable's values in model-name order, with compensated
-    summation, NULL when no model has a value."""
-    xs = F.array_sort(F.filter(vals, lambda x: x["variable"] == F.lit(variable)))
-    init = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
-
-    def step(acc, x):
-        y = x["value"] - acc["c"]
-        t = acc["s"] + y
-        return F.struct(t.alias("s"), ((t - acc["s"]) - y).alias("c"))
-
-    total = F.aggregate(xs, init, step, lambda acc: acc["s"])
-    n = F.size(xs)
-    return F.when(n > 0, total / n)
+    (Kahan) summation; NULL when no model has a value."""
+    xs = f"array_sort(filter({vals}, x -> x.variable = '{variable}'))"
+    step = (
+        "(acc, x) -> named_struct('s', acc.s + (x.value - acc.c), "
+        "'c', ((acc.s + (x.value - acc.c)) - acc.s) - (x.value - acc.c))"
+    )
+    total = f"aggregate({xs}, named_struct('s', 0.0D, 'c', 0.0D), {step}, acc -> acc.s)"
+    return f"CASE WHEN size({xs}) > 0 THEN {total} / size({xs}) END"
 
 
 def ensemble(values: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -116,8 +112,8 @@ def ensemble(values: DataFrame, ticks: DataFrame) -> DataFrame:
     means = per_tick.select(
         *GRID,
         "k",
-        *[_ordered_mean(F.col("vals"), v).alias(v) for v in VARIABLES],
-        F.size(F.array_distinct(F.transform("vals", lambda x: x["model"]))).alias("n_models"),
+        *[F.expr(_ordered_mean_sql("vals", v)).alias(v) for v in VARIABLES],
+        F.expr("size(array_distinct(transform(vals, x -> x.model)))").alias("n_models"),
     )
     out = ticks.join(means, GRID + ["k"], "left")
     return out.withColumn("n_models", F.coalesce("n_models", F.lit(0)).cast("int"))

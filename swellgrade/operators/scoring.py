@@ -12,14 +12,32 @@ from swellgrade.config import GREEN, LIBRARY_PRESET, RED, VARIABLES, YELLOW
 INF = float("inf")
 
 
+def in_range_sql(value: str, lo: str, hi: str) -> str:
+    """Inclusive test as SQL; a missing value or an inverted range never holds."""
+    return f"coalesce({value} IS NOT NULL AND {lo} <= {value} AND {value} <= {hi}, false)"
+
+
+def deviation_sql(value: str, lo: str, hi: str) -> str:
+    """Distance outside the range relative to its width as SQL: 0 inside,
+    +inf when the value is missing, or when the range is empty (width <= 0)
+    and missed. Operations keep the order (value - hi) / (hi - lo)."""
+    inside = f"({lo} <= {value} AND {value} <= {hi})"
+    return (
+        f"CASE WHEN {value} IS NULL THEN double('inf') "
+        f"WHEN {hi} - {lo} <= 0 THEN CASE WHEN {inside} THEN 0.0D ELSE double('inf') END "
+        f"WHEN {inside} THEN 0.0D "
+        f"WHEN {value} > {hi} THEN ({value} - {hi}) / ({hi} - {lo}) "
+        f"ELSE ({lo} - {value}) / ({hi} - {lo}) END"
+    )
+
+
 def in_range(value: Column, lo: Column, hi: Column) -> Column:
     """Inclusive test; a missing value or an inverted range never holds."""
     return F.coalesce(value.isNotNull() & (lo <= value) & (value <= hi), F.lit(False))
 
 
 def deviation(value: Column, lo: Column, hi: Column) -> Column:
-    """Distance outside the range relative to its width: 0 inside, +inf when
-    the value is missing or the range is empty (width <= 0) and missed."""
+    """Column form of `deviation_sql`."""
     width = hi - lo
     inside = (lo <= value) & (value <= hi)
     return (
@@ -32,24 +50,29 @@ def deviation(value: Column, lo: Column, hi: Column) -> Column:
 
 
 def grade_columns(tolerance: float, mean_prefix: str = "") -> dict[str, Column]:
-    """n_present, n_ok and status from mean columns and lo_/hi_ columns."""
-    present = [F.col(mean_prefix + v).isNotNull() for v in VARIABLES]
-    oks = [in_range(F.col(mean_prefix + v), F.col(f"lo_{v}"), F.col(f"hi_{v}")) for v in VARIABLES]
-    n_present = sum((p.cast("int") for p in present), F.lit(0))
-    n_ok = sum((o.cast("int") for o in oks), F.lit(0))
-    miss_dev = F.greatest(
-        *[
-            F.when(p & ~o, deviation(F.col(mean_prefix + v), F.col(f"lo_{v}"), F.col(f"hi_{v}")))
-            for p, o, v in zip(present, oks, VARIABLES)
-        ]
+    """n_present, n_ok and status from mean columns and lo_/hi_ columns.
+
+    Red when no variable is present; green when all present ones are in
+    range; yellow when exactly one present variable misses by at most
+    `tolerance` of its range width; red otherwise.
+    """
+    vals = [(f"`{mean_prefix}{v}`", f"`lo_{v}`", f"`hi_{v}`") for v in VARIABLES]
+    n_present = " + ".join(f"CAST({m} IS NOT NULL AS INT)" for m, _, _ in vals)
+    n_ok = " + ".join(f"CAST({in_range_sql(m, lo, hi)} AS INT)" for m, lo, hi in vals)
+    misses = ", ".join(
+        f"CASE WHEN {m} IS NOT NULL AND NOT {in_range_sql(m, lo, hi)} THEN {deviation_sql(m, lo, hi)} END"
+        for m, lo, hi in vals
     )
+    tol = repr(float(tolerance))
     status = (
-        F.when(n_present == 0, F.lit(RED))
-        .when(n_ok == n_present, F.lit(GREEN))
-        .when((n_ok == n_present - 1) & (miss_dev <= F.lit(tolerance)), F.lit(YELLOW))
-        .otherwise(F.lit(RED))
+        f"CASE WHEN ({n_present}) = 0 THEN '{RED}' WHEN ({n_ok}) = ({n_present}) THEN '{GREEN}' "
+        f"WHEN ({n_ok}) = ({n_present}) - 1 AND greatest({misses}) <= {tol}D THEN '{YELLOW}' ELSE '{RED}' END"
     )
-    return {"n_present": n_present.cast("int"), "n_ok": n_ok.cast("int"), "status": status}
+    return {
+        "n_present": F.expr(f"CAST({n_present} AS INT)"),
+        "n_ok": F.expr(f"CAST({n_ok} AS INT)"),
+        "status": F.expr(status),
+    }
 
 
 def status_spans(hours: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -83,16 +106,12 @@ def filter_conditions(forecast: DataFrame, ranges: dict[str, tuple[float, float]
     """Raw rows whose seven measures are all present and inside their
     inclusive ranges (library preset by default). No time window applies."""
     ranges = ranges or LIBRARY_PRESET
-    cond = F.lit(True)
-    for v in VARIABLES:
-        lo, hi = ranges[v]
-        cond = cond & in_range(F.col(v), F.lit(float(lo)), F.lit(float(hi)))
-    return forecast.filter(cond)
+    cond = " AND ".join(
+        in_range_sql(f"`{v}`", f"{float(ranges[v][0])!r}D", f"{float(ranges[v][1])!r}D") for v in VARIABLES
+    )
+    return forecast.filter(F.expr(cond))
 
 
 def passes_ranges_columns() -> Column:
     """Row test against per-row lo_/hi_ columns (all seven present and inside)."""
-    cond = F.lit(True)
-    for v in VARIABLES:
-        cond = cond & in_range(F.col(v), F.col(f"lo_{v}"), F.col(f"hi_{v}"))
-    return cond
+    return F.expr(" AND ".join(in_range_sql(f"`{v}`", f"`lo_{v}`", f"`hi_{v}`") for v in VARIABLES))

@@ -22,7 +22,9 @@ def week_window(requested_at: Column, week_from: Column, zone: Column) -> tuple[
     """(window_start, window_end) instants of a check's week."""
     local_req = utc_to_local(requested_at, zone)
     day_start = local_req.cast("date").cast("timestamp_ntz")
-    hour_start = F.date_trunc("hour", week_from).cast("timestamp_ntz")
+    hour_start = F.make_timestamp_ntz(
+        F.year(week_from), F.month(week_from), F.dayofmonth(week_from), F.hour(week_from), F.lit(0), F.lit(0)
+    )
     start_local = F.when(week_from.isNull(), day_start).otherwise(hour_start)
     end_local = F.timestamp_add("DAY", F.lit(WEEK_DAYS), start_local)
     return local_to_utc(start_local, zone), local_to_utc(end_local, zone)
