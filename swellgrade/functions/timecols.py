@@ -54,3 +54,8 @@ def local_to_utc(local: Column, zone: Column) -> Column:
     """
     utc_wall = F.convert_timezone(zone, F.lit("UTC"), local)
     return F.timestamp_micros(epoch_micros_from_ntz(utc_wall))
+
+
+def utc_literal(text: str) -> Column:
+    """Instant of a 'YYYY-MM-DD HH:MM:SS[.ffffff]' text read as UTC."""
+    return F.lit(text.strip() + "Z").cast("timestamp")

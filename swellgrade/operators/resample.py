@@ -22,19 +22,19 @@ GRID = FETCH + ["ws", "we"]
 
 def samples_long(forecast: DataFrame) -> DataFrame:
     """(spot_id, fetched_at, model, variable, t, value) of non-NULL values,
-    one row per distinct t (duplicates averaged). Hash-partitioned by fetch,
-    which the segment window, the grid join and the mean all reuse."""
-    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in VARIABLES])
-    long = (
+    one row per distinct t (several values at one t averaged, NULLs
+    skipped). The averaging runs on the wide rows, before the unpivot
+    multiplies them by seven. Hash-partitioned by fetch, which the segment
+    window, the grid join and the mean all reuse."""
+    wide = (
         forecast.filter(F.col("ts").isNotNull())
-        .select(*FETCH, "model", F.unix_seconds("ts").alias("t"), F.inline(pairs))
-        .filter(F.col("value").isNotNull())
-    )
-    return (
-        long.repartition(*FETCH)
-        .groupBy(*FETCH, "model", "variable", "t")
-        .agg(F.avg("value").alias("value"))
+        .select(*FETCH, "model", F.unix_seconds("ts").alias("t"), *VARIABLES)
+        .repartition(*FETCH)
+        .groupBy(*FETCH, "model", "t")
+        .agg(*[F.avg(v).alias(v) for v in VARIABLES])
     )
+    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in VARIABLES])
+    return wide.select(*FETCH, "model", "t", F.inline(pairs)).filter(F.col("value").isNotNull())
 
 
 def segments(samples: DataFrame) -> DataFrame:
@@ -88,32 +88,20 @@ def interpolate(segs: DataFrame, grids: DataFrame) -> DataFrame:
     return rows.select(*GRID, "model", "variable", "k", "t", value.alias("value"))
 
 
-def _ordered_mean_sql(vals: str, variable: str) -> str:
-    """Mean of one variable's values in model-name order, with compensated
-    (Kahan) summation; NULL when no model has a value."""
-    xs = f"array_sort(filter({vals}, x -> x.variable = '{variable}'))"
-    step = (
-        "(acc, x) -> named_struct('s', acc.s + (x.value - acc.c), "
-        "'c', ((acc.s + (x.value - acc.c)) - acc.s) - (x.value - acc.c))"
-    )
-    total = f"aggregate({xs}, named_struct('s', 0.0D, 'c', 0.0D), {step}, acc -> acc.s)"
-    return f"CASE WHEN size({xs}) > 0 THEN {total} / size({xs}) END"
-
-
 def ensemble(values: DataFrame, ticks: DataFrame) -> DataFrame:
     """Mean across models per grid tick and variable, every tick kept.
 
-    `values` are interpolated rows; `ticks` has the grid key, k and t. The
-    per-tick list is bounded by models x variables.
+    `values` are interpolated rows; `ticks` has the grid key, k and t. Two
+    hash aggregations, both local to the fetch partitioning: first one row
+    per model and tick with its seven values, then the mean of each column
+    (NULLs skipped) and the number of models valued at the tick.
     """
-    per_tick = values.groupBy(*GRID, "k").agg(
-        F.collect_list(F.struct("model", "variable", "value")).alias("vals")
+    per_model = values.groupBy(*GRID, "k", "model").agg(
+        *[F.max(F.when(F.col("variable") == F.lit(v), F.col("value"))).alias(v) for v in VARIABLES]
     )
-    means = per_tick.select(
-        *GRID,
-        "k",
-        *[F.expr(_ordered_mean_sql("vals", v)).alias(v) for v in VARIABLES],
-        F.expr("size(array_distinct(transform(vals, x -> x.model)))").alias("n_models"),
+    means = per_model.groupBy(*GRID, "k").agg(
+        *[F.avg(v).alias(v) for v in VARIABLES],
+        F.count(F.lit(1)).alias("n_models"),
     )
     out = ticks.join(means, GRID + ["k"], "left")
     return out.withColumn("n_models", F.coalesce("n_models", F.lit(0)).cast("int"))

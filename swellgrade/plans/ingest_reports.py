@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swellgrade.functions.timecols import utc_literal
+
 from swellgrade.config import ACCEPTED, APP_PRESET, DEFAULT_AS_OF, ERROR, HTTP_ERROR, NO_DATA, VARIABLES
 from swellgrade.functions.timecols import utc_to_local
 from swellgrade.operators import ingest as ing
@@ -22,7 +24,7 @@ OUTCOMES = (ACCEPTED, HTTP_ERROR, ERROR, NO_DATA)
 
 
 def _at(as_of: str):
-    return F.to_timestamp(F.lit(as_of + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+    return utc_literal(as_of)
 
 
 def request_manifest(spark: SparkSession, base: str, model_ids=None) -> DataFrame:

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from swellgrade.config import DEFAULT_AS_OF, DEFAULT_TOLERANCE
 from swellgrade.plans.grading import GradingRun, plan_grading
 from swellgrade.plans.watches import Landed, pair_subjects, watch_subjects
+from swellgrade.sources.sinks import materialize
 
 WATCH_KEYS = ["watch_id", "spot_id", "profile_id"]
 PAIR_KEYS = ["spot_id", "profile_id"]
 
 
-def watch_grading(landed: Landed) -> GradingRun:
+def watch_snapshots(landed: Landed):
+    """(subjects, snapshot forecast) of all watches with a fetch, each stored
+    once so the grading plan's consumers do not re-parse payloads."""
     subjects = watch_subjects(landed).filter(F.col("fetched_at").isNotNull())
-    forecast = landed.forecast_of(subjects)
+    subjects = materialize(subjects, "watch_grading", landed.base, "subjects")
+    forecast = materialize(landed.forecast_of(subjects), "watch_grading", landed.base, "snapshot")
+    return subjects, forecast
+
+
+def watch_grading(landed: Landed) -> GradingRun:
+    subjects, forecast = watch_snapshots(landed)
     return plan_grading(subjects, forecast, WATCH_KEYS, partition_keys=["watch_id"])
 
 
 def pair_grading(landed: Landed, as_of: str = DEFAULT_AS_OF) -> GradingRun:
-    subjects = pair_subjects(landed, as_of)
-    forecast = landed.forecast_of(subjects)
+    subjects = materialize(pair_subjects(landed, as_of), "pair_grading", f"{landed.base}@{as_of}", "subjects")
+    forecast = materialize(landed.forecast_of(subjects), "pair_grading", f"{landed.base}@{as_of}", "snapshot")
     return plan_grading(subjects, forecast, PAIR_KEYS)
 
 
@@ -111,8 +120,8 @@ def align_to_grid(spark: SparkSession, base: str) -> DataFrame:
     from swellgrade.operators.resample import FETCH, GRID
 
     landed = Landed(spark, base)
-    run = watch_grading(landed)
-    snap = landed.forecast_of(run.subjects)
+    subjects, snap = watch_snapshots(landed)
+    run = plan_grading(subjects, snap, WATCH_KEYS, partition_keys=["watch_id"])
     models = snap.select(*FETCH, "model").distinct()
     dense = run.grids.join(models, FETCH).join(run.ticks, GRID)
     wide = run.values.groupBy(*GRID, "model", "k").agg(
@@ -272,8 +281,8 @@ def model_coverage(spark: SparkSession, base: str) -> DataFrame:
     from swellgrade.operators.windows import n_ticks
 
     landed = Landed(spark, base)
-    run = watch_grading(landed)
-    snap = landed.forecast_of(run.subjects)
+    subjects, snap = watch_snapshots(landed)
+    run = plan_grading(subjects, snap, WATCH_KEYS, partition_keys=["watch_id"])
     models = snap.select(*FETCH, "model").distinct()
     cov = run.values.groupBy(*GRID, "model", "variable").agg(
         F.count(F.lit(1)).alias("valued_hours"), F.min("t").alias("t_first"), F.max("t").alias("t_last")

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swellgrade.functions.timecols import utc_literal
+
 from swellgrade.config import DEFAULT_AS_OF, DEFAULT_ZONE
 from swellgrade.operators.asof import asof_latest
 from swellgrade.operators.ingest import parse_forecasts
@@ -85,7 +87,7 @@ def watch_subjects(landed: Landed) -> DataFrame:
 def pair_subjects(landed: Landed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Distinct (spot_id, profile_id) of watches, graded at one time `as_of`
     (a UTC time) from the spot's newest fetch not after it."""
-    at = F.to_timestamp(F.lit(as_of + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+    at = utc_literal(as_of)
     pairs = with_spot_id(landed.watches).select("spot_id", "profile_id").distinct()
     newest = (
         landed.responses_raw.filter(F.col("fetched_at") <= at)

@@ -50,3 +50,16 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def materialize(df: DataFrame, job: str, source: str, table: str) -> DataFrame:
+    """Write `df` once as a stored table and return it read back.
+
+    Used where one plan would otherwise recompute an expensive input (such
+    as parsed payloads) for each of its consumers; it also cuts lineage, so
+    a lost executor replays from the stored table, not from the raw scan.
+    """
+    spark = df.sparkSession
+    path = stored_path(spark, job, source, table)
+    write_stored(df, path)
+    return read_stored(spark, path, df.schema)
