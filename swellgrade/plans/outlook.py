@@ -14,12 +14,18 @@ WATCH_KEYS = ["watch_id", "spot_id", "profile_id"]
 PAIR_KEYS = ["spot_id", "profile_id"]
 
 
-def watch_snapshots(landed: Landed):
-    """(subjects, snapshot forecast) of all watches with a fetch, each stored
-    once so the grading plan's consumers do not re-parse payloads."""
-    subjects = watch_subjects(landed).filter(F.col("fetched_at").isNotNull())
-    subjects = materialize(subjects, "watch_grading", landed.base, "subjects")
+def watch_inputs(landed: Landed):
+    """(all watch subjects, those with a fetch, their snapshot forecast),
+    each stored once so the plan's consumers do not re-parse payloads."""
+    everyone = materialize(watch_subjects(landed), "watch_grading", landed.base, "subjects")
+    subjects = everyone.filter(F.col("fetched_at").isNotNull())
     forecast = materialize(landed.forecast_of(subjects), "watch_grading", landed.base, "snapshot")
+    return everyone, subjects, forecast
+
+
+def watch_snapshots(landed: Landed):
+    """(subjects with a fetch, snapshot forecast), stored once."""
+    _, subjects, forecast = watch_inputs(landed)
     return subjects, forecast
 
 
@@ -355,26 +361,28 @@ def calendar_labels(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def good_hours_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per watch: raw rows of its snapshot meeting all seven of its ranges,
-    in local time. No time window applies."""
+def good_hours_of(subjects: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Snapshot rows meeting all seven of each watch's ranges, local time."""
     from swellgrade.config import VARIABLES
     from swellgrade.functions.timecols import utc_to_local
     from swellgrade.operators.resample import FETCH
     from swellgrade.operators.scoring import passes_ranges_columns
     from swellgrade.plans.grading import RANGE_COLUMNS
-    from swellgrade.plans.watches import watch_subjects
 
-    landed = Landed(spark, base)
-    subjects = watch_subjects(landed).filter(F.col("fetched_at").isNotNull())
-    fc = landed.forecast_of(subjects)
-    j = subjects.select("watch_id", *FETCH, "zone", *RANGE_COLUMNS).join(fc, FETCH)
+    j = subjects.select("watch_id", *FETCH, "zone", *RANGE_COLUMNS).join(forecast, FETCH)
     kept = j.filter(passes_ranges_columns())
     return kept.select(
         "watch_id", "response_id", "pos", utc_to_local(F.col("ts"), F.col("zone")).alias("local_time"), "model", *VARIABLES
     )
 
 
+def good_hours_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per watch: raw rows of its snapshot meeting all seven of its ranges,
+    in local time. No time window applies."""
+    subjects, forecast = watch_snapshots(Landed(spark, base))
+    return good_hours_of(subjects, forecast)
+
+
 def unserved_watches(spark: SparkSession, base: str) -> DataFrame:
     """Watches that cannot be graded, with the first reason that applies."""
     from swellgrade.operators.registry import spot_registry
