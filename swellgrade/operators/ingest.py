@@ -81,7 +81,7 @@ def _first_present_sql(fc: str, keys: tuple[str, ...], value_of) -> str:
 def accepted_payloads(responses: DataFrame) -> DataFrame:
     """Accepted responses with `fc` (the fcst object, NULL if not an object),
     the chosen series per variable, the cleaned hour list and the payload
-    verdict (`reject_reason` NULL when the payload may give rows).
+    rejection reason (`reject_reason` NULL when the payload may give rows).
     """
     acc = annotate_outcomes(responses).filter(F.col("accepted"))
     acc = acc.withColumn("fc", as_object(F.col("payload")["fcst"], FCST_KEYS))

@@ -1,4 +1,8 @@
-"""Rules of the forecast service, each on a few hand-made rows."""
+"""Rules of the forecast service, each on a few hand-made rows.
+
+All payloads here, including the broken ones (junk cells, HTML, arrays in
+place of objects), are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -2,7 +2,8 @@
 
 One spot in Europe/Lisbon, three usable payloads, a week starting at local
 midnight of 2025-10-23 (which holds the autumn clock change, so 169 hours),
-graded with the app preset because the watch's profile is unknown.
+graded with the app preset because the watch's profile is unknown. The
+responses, including the failed ones, are made up for the test.
 """
 
 from __future__ import annotations
