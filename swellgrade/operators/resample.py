@@ -88,20 +88,35 @@ def interpolate(segs: DataFrame, grids: DataFrame) -> DataFrame:
     return rows.select(*GRID, "model", "variable", "k", "t", value.alias("value"))
 
 
+def _ordered_mean_sql(vals: str, variable: str) -> str:
+    """Mean of one variable's values in model-name order with compensated
+    (Kahan) summation, so the result never depends on partitioning or task
+    order; NULL when no model has a value."""
+    xs = f"array_sort(filter({vals}, x -> x.variable = '{variable}'))"
+    step = (
+        "(acc, x) -> named_struct('s', acc.s + (x.value - acc.c), "
+        "'c', ((acc.s + (x.value - acc.c)) - acc.s) - (x.value - acc.c))"
+    )
+    total = f"aggregate({xs}, named_struct('s', 0.0D, 'c', 0.0D), {step}, acc -> acc.s)"
+    return f"CASE WHEN size({xs}) > 0 THEN {total} / size({xs}) END"
+
+
 def ensemble(values: DataFrame, ticks: DataFrame) -> DataFrame:
     """Mean across models per grid tick and variable, every tick kept.
 
-    `values` are interpolated rows; `ticks` has the grid key, k and t. Two
-    hash aggregations, both local to the fetch partitioning: first one row
-    per model and tick with its seven values, then the mean of each column
-    (NULLs skipped) and the number of models valued at the tick.
+    `values` are interpolated rows; `ticks` has the grid key, k and t. One
+    hash aggregation local to the fetch partitioning gathers each tick's
+    values (at most models x variables of them); the means are then
+    computed in a fixed order, and n_models counts models valued at the tick.
     """
-    per_model = values.groupBy(*GRID, "k", "model").agg(
-        *[F.max(F.when(F.col("variable") == F.lit(v), F.col("value"))).alias(v) for v in VARIABLES]
+    per_tick = values.groupBy(*GRID, "k").agg(
+        F.collect_list(F.struct("model", "variable", "value")).alias("vals")
     )
-    means = per_model.groupBy(*GRID, "k").agg(
-        *[F.avg(v).alias(v) for v in VARIABLES],
-        F.count(F.lit(1)).alias("n_models"),
+    means = per_tick.select(
+        *GRID,
+        "k",
+        *[F.expr(_ordered_mean_sql("vals", v)).alias(v) for v in VARIABLES],
+        F.expr("size(array_distinct(transform(vals, x -> x.model)))").alias("n_models"),
     )
     out = ticks.join(means, GRID + ["k"], "left")
     return out.withColumn("n_models", F.coalesce("n_models", F.lit(0)).cast("int"))

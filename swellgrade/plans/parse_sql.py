@@ -121,14 +121,14 @@ exploded AS (
     FROM verdicts v, range(len(v.hours)) AS t(pos)
     WHERE v.reject_reason IS NULL AND v.fc_object
 ),
-hours AS (
+hours AS MATERIALIZED (
     SELECT e.*,
            {", ".join(f"{_cells[v][0]} AS c_{_CLEAN[v]}" for v in _VARS)},
            list_filter([{", ".join(f"CASE WHEN {_cells[v][1]} THEN '{v}=' || raw_{v} END" for v in _VARS)}], lambda x: x IS NOT NULL) AS bad_values,
            base_epoch + 3600 * hour_offset AS secs
     FROM exploded e
 ),
-forecast AS (
+forecast AS MATERIALIZED (
     SELECT response_id, pos, spot_id, fetched_at, model_id, model,
            CASE WHEN secs BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(secs) END AS ts,
            c_wave_height_m AS wave_height_m, c_wave_period_s AS wave_period_s,
