@@ -58,16 +58,32 @@ _range_cols = ", ".join(
     for v in _VARS
 )
 
-# Everything up to graded ticks and spans, per watch.
-GRADING_CTES = PARSE_CTES + f""",
+# Subjects graded like a watch: (watch_id, profile_id, requested_at,
+# week_from, spot_id). A NULL profile_id takes the app preset.
+WATCH_SUBJECTS = f"SELECT watch_id, profile_id, requested_at, week_from, {_SPOT_ID} AS spot_id FROM watches"
+AS_OF = "TIMESTAMPTZ '2026-04-12 12:00:00+00'"
+PAIR_SUBJECTS = f"""
+    SELECT row_number() OVER (ORDER BY spot_id, profile_id) AS watch_id, profile_id,
+           {AS_OF} AS requested_at, NULL::TIMESTAMP AS week_from, spot_id
+    FROM (SELECT DISTINCT {_SPOT_ID} AS spot_id, profile_id FROM watches)
+"""
+FETCH_SUBJECTS = """
+    SELECT row_number() OVER (ORDER BY spot_id, fetched_at) AS watch_id, NULL::VARCHAR AS profile_id,
+           fetched_at AS requested_at, NULL::TIMESTAMP AS week_from, spot_id
+    FROM (SELECT DISTINCT spot_id, fetched_at FROM forecast)
+"""
+
+
+def grading_ctes(subjects: str) -> str:
+    """The parse CTEs, then everything up to graded ticks and spans of the
+    given subjects."""
+    return PARSE_CTES + f""",
 reg AS (
     SELECT {_SPOT_ID} AS spot_id, time_zone FROM spots
 ),
 zones AS (SELECT spot_id, coalesce(min(time_zone), 'Europe/Lisbon') AS zone FROM reg GROUP BY spot_id),
 fetches AS (SELECT DISTINCT spot_id, fetched_at FROM r),
-w AS (
-    SELECT watch_id, profile_id, requested_at, week_from, {_SPOT_ID} AS spot_id FROM watches
-),
+w AS ({subjects}),
 wz AS (
     SELECT w.*, coalesce(z.zone, 'Europe/Lisbon') AS zone,
            (SELECT max(f.fetched_at) FROM fetches f WHERE f.spot_id = w.spot_id AND f.fetched_at <= w.requested_at) AS fetched_at
@@ -174,6 +190,9 @@ spans AS (
 )
 """
 
+
+GRADING_CTES = grading_ctes(WATCH_SUBJECTS)
+
 WEEKLY_OUTLOOK_SQL = GRADING_CTES + """
 SELECT watch_id, spot_id, profile_id, span_start, span_end,
        timezone(zone, span_start) AS span_start_local, timezone(zone, span_end) AS span_end_local, status, hours
@@ -280,3 +299,146 @@ GRADING_QUERIES: dict[str, str] = {
     "good_hours_report": GOOD_HOURS_REPORT_SQL,
     "forecast_window": FORECAST_WINDOW_SQL,
 }
+
+REFRESH_SUBJECTS = f"""
+    SELECT row_number() OVER (ORDER BY p.spot_id, p.profile_id) AS watch_id, p.profile_id,
+           nf.fetched_at AS requested_at, NULL::TIMESTAMP AS week_from, p.spot_id
+    FROM (SELECT DISTINCT {_SPOT_ID} AS spot_id, profile_id FROM watches) p
+    JOIN (SELECT spot_id, max(fetched_at) AS fetched_at FROM responses GROUP BY spot_id) nf USING (spot_id)
+"""
+# Each watched pair at each of its spot's two newest fetches with rows.
+ALERT_SUBJECTS = f"""
+    SELECT row_number() OVER (ORDER BY p.spot_id, p.profile_id, f.fetched_at) AS watch_id, p.profile_id,
+           f.fetched_at AS requested_at, NULL::TIMESTAMP AS week_from, p.spot_id
+    FROM (SELECT DISTINCT {_SPOT_ID} AS spot_id, profile_id FROM watches) p
+    JOIN (
+        SELECT spot_id, fetched_at FROM (
+            SELECT spot_id, fetched_at, row_number() OVER (PARTITION BY spot_id ORDER BY fetched_at DESC) AS rk
+            FROM (SELECT DISTINCT spot_id, fetched_at FROM forecast)
+        ) WHERE rk <= 2
+    ) f USING (spot_id)
+"""
+
+OUTLOOK_SQL = grading_ctes(PAIR_SUBJECTS) + """
+SELECT spot_id, profile_id, span_start, span_end, status, hours FROM spans
+"""
+BEST_SPOTS_PER_PROFILE_SQL = grading_ctes(PAIR_SUBJECTS) + """
+, totals AS (
+    SELECT profile_id, spot_id,
+           coalesce(sum(hours) FILTER (WHERE status = 'green'), 0)::INTEGER AS green_hours,
+           coalesce(sum(hours) FILTER (WHERE status = 'yellow'), 0)::INTEGER AS yellow_hours
+    FROM spans GROUP BY profile_id, spot_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY green_hours DESC, yellow_hours DESC, spot_id) AS rk
+    FROM totals
+)
+SELECT profile_id, rk::INTEGER AS rank, spot_id, green_hours, yellow_hours FROM ranked WHERE rk <= 3
+"""
+BACKFILL_GRADES_SQL = grading_ctes(FETCH_SUBJECTS) + """
+SELECT s.spot_id, s.fetched_at, to_timestamp(h.t) AS ts, h.status
+FROM graded_hours h JOIN subjects s USING (watch_id)
+"""
+REFRESH_OUTLOOK_SQL = grading_ctes(REFRESH_SUBJECTS) + """
+SELECT sp.spot_id, sp.profile_id, s.fetched_at, sp.span_start, sp.span_end, sp.status, sp.hours
+FROM spans sp JOIN subjects s USING (watch_id)
+"""
+STATUS_CHANGE_ALERTS_SQL = grading_ctes(ALERT_SUBJECTS) + """
+, g AS (
+    SELECT s.spot_id, s.profile_id, s.fetched_at, h.t, h.status,
+           dense_rank() OVER (PARTITION BY s.spot_id, s.profile_id ORDER BY s.fetched_at DESC) AS rk
+    FROM graded_hours h JOIN subjects s USING (watch_id)
+)
+SELECT n.spot_id, n.profile_id, n.fetched_at, o.fetched_at AS prev_fetched_at, to_timestamp(n.t) AS ts,
+       o.status AS old_status, n.status AS new_status
+FROM g n JOIN g o ON n.spot_id = o.spot_id AND n.profile_id = o.profile_id AND n.t = o.t AND n.rk = 1 AND o.rk = 2
+WHERE n.status <> o.status
+"""
+SNAPSHOT_REVISIONS_SQL = grading_ctes(FETCH_SUBJECTS) + """
+, long AS (
+    UNPIVOT (SELECT s.spot_id, s.fetched_at, m.t, """ + ", ".join(f"m.m_{v} AS {v}" for v in _VARS) + """
+             FROM means m JOIN subjects s USING (watch_id))
+    ON """ + ", ".join(_VARS) + """ INTO NAME variable VALUE value
+), fr AS (
+    SELECT spot_id, fetched_at, lag(fetched_at) OVER (PARTITION BY spot_id ORDER BY fetched_at) AS prev_fetched_at
+    FROM (SELECT DISTINCT spot_id, fetched_at FROM subjects)
+)
+SELECT c.spot_id, c.fetched_at, fr.prev_fetched_at, to_timestamp(c.t) AS ts, c.variable,
+       p.value AS prev_value, c.value, c.value - p.value AS delta
+FROM long c
+JOIN fr ON fr.spot_id = c.spot_id AND fr.fetched_at = c.fetched_at
+JOIN long p ON p.spot_id = c.spot_id AND p.fetched_at = fr.prev_fetched_at AND p.t = c.t AND p.variable = c.variable
+WHERE c.value IS NOT NULL AND p.value IS NOT NULL
+"""
+NEXT_GOOD_WINDOW_SQL = GRADING_CTES + """
+, cand AS (
+    SELECT sp.*, w.requested_at FROM spans sp JOIN watches w USING (watch_id)
+    WHERE sp.status = 'green' AND sp.hours >= 3 AND sp.span_end > w.requested_at
+), first_ AS (
+    SELECT *, row_number() OVER (PARTITION BY watch_id ORDER BY span_start) AS rn FROM cand
+)
+SELECT watch_id, span_start, span_end, hours, greatest(span_start, requested_at) AS usable_from,
+       (epoch_us(span_end) - epoch_us(greatest(span_start, requested_at))) / 3600000000.0 AS usable_hours
+FROM first_ WHERE rn = 1
+"""
+UNSERVED_WATCHES_SQL = GRADING_CTES + """
+, flags AS (
+    SELECT wz.watch_id, wz.spot_id,
+           wz.spot_id IN (SELECT spot_id FROM reg) AS spot_known,
+           wz.fetched_at IS NOT NULL AS has_fetch,
+           EXISTS (SELECT 1 FROM forecast f WHERE f.spot_id = wz.spot_id AND f.fetched_at = wz.fetched_at) AS has_rows,
+           wz.profile_id IN (SELECT profile_id FROM profiles) AS profile_known
+    FROM wz
+)
+SELECT watch_id, spot_id,
+       CASE WHEN NOT spot_known THEN 'unknown_spot' WHEN NOT has_fetch THEN 'no_fetch'
+            WHEN NOT has_rows THEN 'no_rows' ELSE 'unknown_profile' END AS reason
+FROM flags
+WHERE NOT (spot_known AND has_fetch AND has_rows AND profile_known)
+"""
+CALENDAR_LABELS_SQL = GRADING_CTES + """
+, tl AS (SELECT watch_id, to_timestamp(t) AS ts, timezone(zone, to_timestamp(t)) AS tick_local FROM ticks)
+SELECT watch_id, ts, tick_local, strftime(tick_local, '%H') || 'h' AS hour_label,
+       hour(tick_local) % 3 = 0 AS major,
+       CASE WHEN tick_local = date_trunc('day', tick_local) THEN strftime(tick_local, '%a %m/%d') END AS day_label,
+       min(date_trunc('day', tick_local)) OVER (PARTITION BY watch_id) AS axis_start,
+       max(CASE WHEN tick_local = date_trunc('day', tick_local) THEN tick_local
+                ELSE date_trunc('day', tick_local) + INTERVAL 1 DAY END) OVER (PARTITION BY watch_id) AS axis_end
+FROM tl
+"""
+
+_ZONES = f"""
+, zreg AS (SELECT {_SPOT_ID} AS spot_id, time_zone FROM spots),
+zz AS (SELECT spot_id, coalesce(min(time_zone), 'Europe/Lisbon') AS zone FROM zreg GROUP BY spot_id),
+fz AS (SELECT f.*, coalesce(zz.zone, 'Europe/Lisbon') AS zone FROM forecast f LEFT JOIN zz USING (spot_id))
+"""
+WITH_LOCAL_TIME_SQL = PARSE_CTES + _ZONES + """
+SELECT response_id, pos, ts, zone, timezone(zone, ts) AS local_time FROM fz
+"""
+_APP_PASS = " AND ".join(
+    f"coalesce({v} IS NOT NULL AND {_PRESET[v][0]}::DOUBLE <= {v} AND {v} <= {_PRESET[v][1]}::DOUBLE, false)" for v in _VARS
+)
+GOOD_HOURS_SQL = PARSE_CTES + _ZONES + f"""
+SELECT response_id, pos, spot_id, timezone(zone, ts) AS local_time, model, {", ".join(_VARS)}
+FROM fz WHERE {_APP_PASS}
+"""
+CURRENT_FORECAST_UPSERT_SQL = PARSE_CTES + f"""
+, cur AS (SELECT spot_id, max(fetched_at) AS fetched_at FROM accepted GROUP BY spot_id)
+SELECT f.response_id, f.pos, f.spot_id, f.fetched_at, f.model_id, f.model, f.ts, {", ".join(f"f.{v}" for v in _VARS)}
+FROM forecast f JOIN cur ON cur.spot_id = f.spot_id AND cur.fetched_at = f.fetched_at
+"""
+GRADING_QUERIES.update(
+    {
+        "outlook": OUTLOOK_SQL,
+        "best_spots_per_profile": BEST_SPOTS_PER_PROFILE_SQL,
+        "backfill_grades": BACKFILL_GRADES_SQL,
+        "refresh_outlook": REFRESH_OUTLOOK_SQL,
+        "status_change_alerts": STATUS_CHANGE_ALERTS_SQL,
+        "snapshot_revisions": SNAPSHOT_REVISIONS_SQL,
+        "next_good_window": NEXT_GOOD_WINDOW_SQL,
+        "unserved_watches": UNSERVED_WATCHES_SQL,
+        "calendar_labels": CALENDAR_LABELS_SQL,
+        "with_local_time": WITH_LOCAL_TIME_SQL,
+        "good_hours": GOOD_HOURS_SQL,
+        "current_forecast_upsert": CURRENT_FORECAST_UPSERT_SQL,
+    }
+)

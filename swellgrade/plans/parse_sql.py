@@ -226,6 +226,8 @@ FROM pairs
 
 PARSE_QUERIES: dict[str, str] = {
     "parse_forecasts": PARSE_FORECASTS_SQL,
+    "ingest_forecasts": PARSE_FORECASTS_SQL,
+    "stream_ingest_forecasts": PARSE_FORECASTS_SQL,
     "filter_conditions": FILTER_CONDITIONS_SQL,
     "drop_invalid_times": DROP_INVALID_TIMES_SQL,
     "resolve_series": RESOLVE_SERIES_SQL,

@@ -14,6 +14,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _OWN_ROOT: dict[int, str] = {}
+# Version of the stored tables and stream state. A change to what a job
+# stores bumps it, so a new release never resumes state written by an old one.
+STATE_VERSION = "v3"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,7 +37,7 @@ def work_root(spark: SparkSession) -> str:
 def stored_path(spark: SparkSession, job: str, source: str, table: str) -> str:
     """Deterministic location of one stored table of a job over one source."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/swellgrade/{job}/{tag}/{table}"
+    return f"{work_root(spark)}/swellgrade/{STATE_VERSION}/{job}/{tag}/{table}"
 
 
 def write_stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
