@@ -9,7 +9,7 @@ gaps and islands. It follows the parse-pipeline CTEs of `parse_sql.py`.
 
 from __future__ import annotations
 
-from swellgrade.plans.parse_sql import PARSE_CTES
+from swellgrade.plans.parse_sql import PARSE_CTES, _first_name
 
 _VARS = [
     "wave_height_m",
@@ -442,3 +442,124 @@ GRADING_QUERIES.update(
         "current_forecast_upsert": CURRENT_FORECAST_UPSERT_SQL,
     }
 )
+
+_SPOT_NAMES = f"""
+, all_fetches AS (SELECT DISTINCT spot_id, fetched_at FROM r),
+ov AS (
+    SELECT spot_id, min(name_override) FILTER (WHERE length(name_override) > 0) AS name_override
+    FROM (SELECT {_SPOT_ID} AS spot_id, name_override FROM spots) GROUP BY spot_id
+),
+first_acc AS (
+    SELECT spot_id, fetched_at, arg_min(body, (request_pos, response_id)) AS body
+    FROM classified WHERE outcome = 'accepted' GROUP BY spot_id, fetched_at
+),
+named AS (SELECT spot_id, fetched_at, {_first_name(["spot_name", "spot", "location", "name", "spot_name_long"])} AS payload_name FROM first_acc),
+spot_names AS (
+    SELECT f.spot_id, f.fetched_at, coalesce(ov.name_override, named.payload_name, 'Spot ' || f.spot_id) AS spot_name,
+           CASE WHEN ov.name_override IS NOT NULL THEN 'override'
+                WHEN named.payload_name IS NOT NULL THEN 'payload' ELSE 'default' END AS source
+    FROM all_fetches f
+    LEFT JOIN named ON named.spot_id = f.spot_id AND named.fetched_at = f.fetched_at
+    LEFT JOIN ov ON ov.spot_id = f.spot_id
+),
+watch_names AS (
+    SELECT wz.watch_id, coalesce(sn.spot_name, ov.name_override, 'Spot ' || wz.spot_id) AS spot_name
+    FROM wz
+    LEFT JOIN spot_names sn ON sn.spot_id = wz.spot_id AND sn.fetched_at = wz.fetched_at
+    LEFT JOIN ov ON ov.spot_id = wz.spot_id
+)
+"""
+RESOLVE_SPOT_NAMES_SQL = GRADING_CTES + _SPOT_NAMES + """
+SELECT spot_id, fetched_at, spot_name, source FROM spot_names
+"""
+WRITE_RESULTS_SQL = GRADING_CTES + _SPOT_NAMES + """
+SELECT 'forecast_' || replace(lower(wn.spot_name), ' ', '_') AS file_stem,
+       sp.watch_id, sp.spot_id, sp.profile_id, sp.span_start, sp.span_end,
+       timezone(sp.zone, sp.span_start) AS span_start_local, timezone(sp.zone, sp.span_end) AS span_end_local,
+       sp.status, sp.hours
+FROM spans sp JOIN watch_names wn USING (watch_id)
+"""
+_GOOD = " AND ".join(_in(f"f.{v}", f"s.lo_{v}", f"s.hi_{v}") for v in _VARS)
+FORECAST_CHECK_RUN_SQL = GRADING_CTES + _SPOT_NAMES + f"""
+, snap_rows AS (
+    SELECT spot_id, fetched_at, count(*) AS n FROM forecast GROUP BY spot_id, fetched_at
+), good AS (
+    SELECT s.watch_id, count(*) AS n
+    FROM subjects s JOIN forecast f ON f.spot_id = s.spot_id AND f.fetched_at = s.fetched_at
+    WHERE {_GOOD} GROUP BY s.watch_id
+), grades AS (
+    SELECT watch_id,
+           count(*) FILTER (WHERE status = 'green') AS green, count(*) FILTER (WHERE status = 'yellow') AS yellow,
+           count(*) FILTER (WHERE status = 'red') AS red
+    FROM graded_hours GROUP BY watch_id
+), nspans AS (SELECT watch_id, count(*) AS n FROM spans GROUP BY watch_id)
+SELECT wz.watch_id, wz.spot_id, wn.spot_name,
+       coalesce(sr.n, 0) > 0 AS data_found,
+       coalesce(sr.n, 0)::BIGINT AS forecast_rows,
+       coalesce(good.n, 0)::BIGINT AS good_rows,
+       coalesce(grades.green, 0)::INTEGER AS green_hours,
+       coalesce(grades.yellow, 0)::INTEGER AS yellow_hours,
+       coalesce(grades.red, 0)::INTEGER AS red_hours,
+       coalesce(nspans.n, 0)::INTEGER AS spans,
+       'forecast_' || replace(lower(wn.spot_name), ' ', '_') AS file_stem
+FROM wz
+JOIN watch_names wn USING (watch_id)
+LEFT JOIN snap_rows sr ON sr.spot_id = wz.spot_id AND sr.fetched_at = wz.fetched_at
+LEFT JOIN good USING (watch_id)
+LEFT JOIN grades USING (watch_id)
+LEFT JOIN nspans USING (watch_id)
+"""
+_MODELS = """
+, snap_models AS (
+    SELECT DISTINCT s.watch_id, f.model
+    FROM subjects s JOIN forecast f ON f.spot_id = s.spot_id AND f.fetched_at = s.fetched_at
+)
+"""
+ALIGN_TO_GRID_SQL = GRADING_CTES + _MODELS + f"""
+, wide AS (
+    SELECT watch_id, k, model, {", ".join(f"max(value) FILTER (WHERE variable = '{v}') AS {v}" for v in _VARS)}
+    FROM interp GROUP BY watch_id, k, model
+)
+SELECT t_.watch_id, sm.model, to_timestamp(t_.t) AS ts, {", ".join(f"wide.{v}" for v in _VARS)}
+FROM ticks t_ JOIN snap_models sm USING (watch_id)
+LEFT JOIN wide ON wide.watch_id = t_.watch_id AND wide.k = t_.k AND wide.model = sm.model
+"""
+MODEL_COVERAGE_SQL = GRADING_CTES + _MODELS + f"""
+, vars(variable) AS (VALUES {", ".join(f"('{v}')" for v in _VARS)}),
+cov AS (
+    SELECT watch_id, model, variable, count(*) AS n, min(t) AS t_first, max(t) AS t_last
+    FROM interp GROUP BY watch_id, model, variable
+)
+SELECT sm.watch_id, sm.model, vars.variable, coalesce(cov.n, 0)::INTEGER AS valued_hours,
+       CAST(ceil((s.we - s.ws) / 3600.0) AS INTEGER) AS grid_hours,
+       coalesce(cov.n, 0)::DOUBLE / CAST(ceil((s.we - s.ws) / 3600.0) AS DOUBLE) AS coverage,
+       to_timestamp(cov.t_first) AS first_ts, to_timestamp(cov.t_last) AS last_ts
+FROM snap_models sm CROSS JOIN vars
+JOIN subjects s ON s.watch_id = sm.watch_id
+LEFT JOIN cov ON cov.watch_id = sm.watch_id AND cov.model = sm.model AND cov.variable = vars.variable
+"""
+_mean_long = " UNION ALL ".join(
+    f"SELECT watch_id, '{v}' AS variable, 'mean' AS kind, 'mean' AS series, t, m_{v} AS value FROM means WHERE m_{v} IS NOT NULL"
+    for v in _VARS
+)
+COMPARISON_SERIES_SQL = GRADING_CTES + f"""
+, rows_ AS (
+    SELECT watch_id, variable, 'model' AS kind, model AS series, t, value FROM interp
+    UNION ALL {_mean_long}
+)
+SELECT r_.watch_id, r_.variable, r_.kind, r_.series, to_timestamp(r_.t) AS ts,
+       timezone(s.zone, to_timestamp(r_.t)) AS local_time, r_.value,
+       CASE r_.variable {" ".join(f"WHEN '{v}' THEN s.lo_{v}" for v in _VARS)} END AS lo,
+       CASE r_.variable {" ".join(f"WHEN '{v}' THEN s.hi_{v}" for v in _VARS)} END AS hi
+FROM rows_ r_ JOIN subjects s USING (watch_id)
+"""
+GRADING_QUERIES.update(
+    {
+        "resolve_spot_names": RESOLVE_SPOT_NAMES_SQL,
+        "write_results": WRITE_RESULTS_SQL,
+        "forecast_check_run": FORECAST_CHECK_RUN_SQL,
+        "align_to_grid": ALIGN_TO_GRID_SQL,
+        "model_coverage": MODEL_COVERAGE_SQL,
+        "comparison_series": COMPARISON_SERIES_SQL,
+    }
+)
