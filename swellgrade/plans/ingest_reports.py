@@ -286,13 +286,41 @@ def good_hours(spark: SparkSession, base: str, ranges=None) -> DataFrame:
 
 def repeated_watches(spark: SparkSession, base: str, within_seconds: int = 60) -> DataFrame:
     """Check requests repeated for the same profile and spot within a minute,
-    with the first request of their chain."""
-    w = reg.with_spot_id(Landed(spark, base).watches)
-    order = Window.partitionBy("profile_id", "spot_id").orderBy("requested_at", "watch_id")
-    gap = (F.unix_micros("requested_at") - F.lag(F.unix_micros("requested_at")).over(order)) / F.lit(1e6)
-    g = w.withColumn("gap_seconds", gap.cast("double"))
-    g = g.withColumn("_new_chain", F.coalesce(F.col("gap_seconds") > F.lit(float(within_seconds)), F.lit(True)))
-    g = g.withColumn("_chain", F.sum(F.col("_new_chain").cast("int")).over(order))
-    chain = Window.partitionBy("profile_id", "spot_id", "_chain").orderBy("requested_at", "watch_id")
-    g = g.withColumn("first_watch_id", F.first("watch_id").over(chain))
-    return g.filter(~F.col("_new_chain")).select("watch_id", "first_watch_id", "gap_seconds")
+    with the first request of their chain.
+
+    One (profile, spot) pair may hold a large share of all watches, so no
+    window spans a whole pair: windows run per (pair, time bucket of
+    `within_seconds`), the predecessor of a bucket's first watch is the
+    previous bucket's last one, and the chain start comes from a running max
+    over per-bucket summaries (one row per active bucket).
+    """
+    pair = ["profile_id", "spot_id"]
+    w = reg.with_spot_id(Landed(spark, base).watches).select("watch_id", *pair, "requested_at")
+    w = w.withColumns(
+        {
+            "_us": F.unix_micros("requested_at"),
+            "_b": F.floor(F.unix_micros("requested_at") / F.lit(within_seconds * 1_000_000)).cast("bigint"),
+        }
+    )
+    key = F.struct(F.col("_us"), F.col("watch_id"))
+    in_bucket = Window.partitionBy(*pair, "_b").orderBy("_us", "watch_id")
+    w = w.withColumn("_prev", F.lag(key).over(in_bucket))
+    last_of_bucket = w.groupBy(*pair, "_b").agg(F.max(key).alias("_prev_bucket_last")).withColumn(
+        "_b", F.col("_b") + 1
+    )
+    w = w.join(last_of_bucket, [*pair, "_b"], "left")
+    prev_us = F.coalesce(F.col("_prev._us"), F.col("_prev_bucket_last._us"))
+    gap = (F.col("_us") - prev_us) / F.lit(1e6)
+    w = w.withColumn("gap_seconds", gap.cast("double"))
+    w = w.withColumn("_start", F.coalesce(F.col("gap_seconds") > F.lit(float(within_seconds)), F.lit(True)))
+    start_key = F.when(F.col("_start"), key)
+    # Latest chain start at or before each watch within its bucket ...
+    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = w.withColumn("_start_here", F.max(start_key).over(upto_row))
+    # ... else the latest chain start of the earlier buckets of the pair.
+    summary = w.groupBy(*pair, "_b").agg(F.max(start_key).alias("_bucket_start"))
+    earlier = Window.partitionBy(*pair).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_start_before", F.max("_bucket_start").over(earlier)).drop("_bucket_start")
+    w = w.join(summary, [*pair, "_b"], "left")
+    first = F.coalesce(F.col("_start_here"), F.col("_start_before"))
+    return w.filter(~F.col("_start")).select("watch_id", first["watch_id"].alias("first_watch_id"), "gap_seconds")
