@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 _OWN_ROOT: dict[int, str] = {}
 # Version of the stored tables and stream state. A change to what a job
 # stores bumps it, so a new release never resumes state written by an old one.
-STATE_VERSION = "v5"
+STATE_VERSION = "v6"
 
 
 def work_root(spark: SparkSession) -> str:
