@@ -121,9 +121,7 @@ def latest_snapshot(spark: SparkSession, base: str, as_of: str | None = None) ->
 
 def fetch_report(spark: SparkSession, base: str) -> DataFrame:
     """Per fetch: requests by outcome and the first accepted model."""
-    c = ing.classify_responses(Landed(spark, base).responses)
-    resp_pos = Landed(spark, base).responses.select("response_id", "request_pos")
-    c = c.join(resp_pos, "response_id")
+    c = ing.annotate_outcomes(Landed(spark, base).responses)
     first = F.min(F.when(F.col("accepted"), F.struct("request_pos", "response_id", "model_id")))
     agg = c.groupBy(*FETCH).agg(
         F.count(F.lit(1)).cast("int").alias("requested"),
