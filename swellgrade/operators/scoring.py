@@ -105,11 +105,17 @@ def status_spans(hours: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
 def filter_conditions(forecast: DataFrame, ranges: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """Raw rows whose seven measures are all present and inside their
     inclusive ranges (library preset by default). No time window applies."""
+    return forecast.filter(passes(ranges))
+
+
+def passes(ranges: dict[str, tuple[float, float]] | None = None) -> Column:
+    """Row test: all seven measures present and inside the given inclusive
+    ranges (library preset by default)."""
     ranges = ranges or LIBRARY_PRESET
     cond = " AND ".join(
         in_range_sql(f"`{v}`", f"{float(ranges[v][0])!r}D", f"{float(ranges[v][1])!r}D") for v in VARIABLES
     )
-    return forecast.filter(F.expr(cond))
+    return F.expr(cond)
 
 
 def passes_ranges_columns() -> Column:

@@ -144,14 +144,11 @@ def forecast_summary(spark: SparkSession, base: str) -> DataFrame:
     resp = landed.responses
     acc = ing.classify_responses(resp).filter(F.col("accepted"))
     payloads = acc.groupBy(*FETCH).agg(F.count(F.lit(1)).cast("int").alias("payloads"))
-    fc = landed.forecast().withColumn("_pass", F.lit(True))
-    passing = scoring.filter_conditions(fc).select("response_id", "pos", F.lit(1).alias("_p"))
-    fcp = fc.join(passing, ["response_id", "pos"], "left")
-    rows = fcp.groupBy(*FETCH).agg(
+    rows = landed.forecast().groupBy(*FETCH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count("_p").alias("passing"),
+        F.count_if(scoring.passes()).alias("passing"),
     )
     j = payloads.join(rows, FETCH, "left")
     return j.select(
