@@ -223,28 +223,30 @@ def rejected_rows(responses: DataFrame) -> DataFrame:
 
 def payload_profile(responses: DataFrame) -> DataFrame:
     """Per accepted payload with an object fcst: hour count, chosen series
-    lengths, a no-hours flag, and kept / rejected hour rows."""
+    lengths, a no-hours flag, and kept / rejected hour rows.
+
+    One pass: each payload's usable hours are exploded with `explode_outer`
+    (a payload with none keeps one row) and aggregated back per response,
+    so payloads are parsed once and never joined to themselves.
+    """
     payloads = accepted_payloads(responses).filter(F.col("fc").isNotNull())
-    counts = (
-        with_cleaned_cells(explode_series(payloads))
-        .groupBy("response_id")
-        .agg(
-            F.count_if(F.col("bad")).alias("rejected_rows"),
-            F.count_if(~F.col("bad")).alias("kept_rows"),
-        )
-    )
+    usable = F.when(F.col("reject_reason").isNull(), F.col("hours"))
+    rows = payloads.select("*", F.posexplode_outer(usable).alias("pos", "_hour"))
+    rows = rows.withColumns({RAW[v]: F.expr(f"get(`{v}`, pos)") for v in VARIABLES})
+    rows = with_cleaned_cells(rows)
+    hour_row = F.col("pos").isNotNull()
     n_hours = F.when(F.col("hours").isNull(), F.lit(0)).otherwise(F.size("hours"))
-    base = payloads.select(
-        "response_id",
-        n_hours.alias("n_hours"),
-        *[F.size(v).alias(f"len_{v}") for v in VARIABLES],
-        (n_hours == 0).alias("no_hours"),
+    agg = rows.groupBy("response_id").agg(
+        F.first(n_hours).alias("n_hours"),
+        *[F.first(F.size(v)).alias(f"len_{v}") for v in VARIABLES],
+        F.count_if(hour_row & F.col("bad")).alias("rejected_rows"),
+        F.count_if(hour_row & ~F.col("bad")).alias("kept_rows"),
     )
-    return base.join(counts, "response_id", "left").select(
+    return agg.select(
         "response_id",
         F.col("n_hours").cast("int"),
         *[F.col(f"len_{v}").cast("int") for v in VARIABLES],
-        "no_hours",
-        F.coalesce("rejected_rows", F.lit(0)).cast("int").alias("rejected_rows"),
-        F.coalesce("kept_rows", F.lit(0)).cast("int").alias("kept_rows"),
+        (F.col("n_hours") == 0).alias("no_hours"),
+        F.col("rejected_rows").cast("int"),
+        F.col("kept_rows").cast("int"),
     )
