@@ -232,13 +232,19 @@ def payload_profile(responses: DataFrame) -> DataFrame:
     payloads = accepted_payloads(responses).filter(F.col("fc").isNotNull())
     usable = F.when(F.col("reject_reason").isNull(), F.col("hours"))
     rows = payloads.select("*", F.posexplode_outer(usable).alias("pos", "_hour"))
-    rows = rows.withColumns({RAW[v]: F.expr(f"get(`{v}`, pos)") for v in VARIABLES})
+    n_hours = F.when(F.col("hours").isNull(), F.lit(0)).otherwise(F.size("hours"))
+    rows = rows.withColumns(
+        {
+            "_n_hours": n_hours,
+            **{f"_len_{v}": F.size(v) for v in VARIABLES},
+            **{RAW[v]: F.expr(f"get(`{v}`, pos)") for v in VARIABLES},
+        }
+    )
     rows = with_cleaned_cells(rows)
     hour_row = F.col("pos").isNotNull()
-    n_hours = F.when(F.col("hours").isNull(), F.lit(0)).otherwise(F.size("hours"))
     agg = rows.groupBy("response_id").agg(
-        F.first(n_hours).alias("n_hours"),
-        *[F.first(F.size(v)).alias(f"len_{v}") for v in VARIABLES],
+        F.first("_n_hours").alias("n_hours"),
+        *[F.first(f"_len_{v}").alias(f"len_{v}") for v in VARIABLES],
         F.count_if(hour_row & F.col("bad")).alias("rejected_rows"),
         F.count_if(hour_row & ~F.col("bad")).alias("kept_rows"),
     )
