@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         key = id(spark.sparkContext)
         if key not in _OWN_ROOT:
             _OWN_ROOT[key] = tempfile.mkdtemp(prefix="swellgrade-")
@@ -55,14 +58,26 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def materialize(df: DataFrame, job: str, source: str, table: str) -> DataFrame:
-    """Write `df` once as a stored table and return it read back.
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """A folder name under the shared folder that no other call gets."""
+    return f"{work_root(spark)}/swellgrade/runs/{label}-{uuid.uuid4().hex}"
+
+
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once to a folder of its own and return it read back.
 
     Used where one plan would otherwise recompute an expensive input (such
     as parsed payloads) for each of its consumers; it also cuts lineage, so
     a lost executor replays from the stored table, not from the raw scan.
+    No later call writes to the same folder, so the returned table stays
+    readable for as long as the shared folder is kept.
     """
     spark = df.sparkSession
-    path = stored_path(spark, job, source, table)
-    write_stored(df, path)
-    return read_stored(spark, path, df.schema)
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, job: str, source: str, table: str) -> DataFrame:
+    """`keep` for one named input of a job over one source."""
+    return keep(df, f"{job}-{table}")
