@@ -10,15 +10,17 @@ little-endian); the last frame lists the document ids (signed 64-bit).
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -32,11 +34,29 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SKIPPABLE_MAGIC, SEEK_TABLE_MAGIC, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 LEVEL = 3
-# Distinct pieces of text whose ids a worker remembers.
-MOST_PIECES = 600_000
+# Distinct words, and distinct pieces of words, whose ids a worker remembers.
+MOST_WORDS, MOST_PIECES = 400_000, 600_000
+# How a byte-level pre-tokenizer splits text, and the characters that stand for bytes in
+# its vocabulary: printable Latin-1 characters for themselves, the others for 256 and up.
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
+class _Remembered(dict[str, bytes]):
+    """Token ids by word, found at the first lookup; started anew when full."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > MOST_WORDS:
+            self.clear()
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class TextEncoder:
     """Token ids of texts by the tokenizers library, as little-endian bytes.
 
@@ -56,7 +76,8 @@ class TextEncoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
         self.by_word = self.by_word and not any(" " in token for token in self.special)
-        self.words: dict[str, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.after_space = _Remembered(lambda word: self._word(f" {word}"))
         self.pieces: dict[str, bytes] = {}
 
     @classmethod
@@ -70,10 +91,7 @@ class TextEncoder:
         if not self.by_word or _INNER_SPACE.search(text):
             return self._whole(text)
         first, *rest = text.split(" ")
-        known = self.words
-        parts = [known.get(first) or self._word(first)]
-        parts += [known.get(word) or self._word(word) for word in map(" ".__add__, rest)]
-        return b"".join(parts)
+        return self._word(first) + b"".join(map(self.after_space.__getitem__, rest))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -81,17 +99,16 @@ class TextEncoder:
     def _word(self, word: str) -> bytes:
         if any(token in word for token in self.special):
             return self._whole(word)
-        if len(self.words) > MOST_PIECES:
-            self.words.clear()
-            self.pieces.clear()
         found = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word):
+        for piece in _PIECE.findall(word):
             ids = self.pieces.get(piece)
             if ids is None:
-                ids = self.pieces[piece] = b"".join(token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(piece))
+                if len(self.pieces) > MOST_PIECES:
+                    self.pieces.clear()
+                named = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+                ids = self.pieces[piece] = b"".join([self.id_bytes[token.id] for token in self.tokenizer.model.tokenize(named)])
             found.append(ids)
-        self.words[word] = ids = b"".join(found)
-        return ids
+        return b"".join(found)
 
 
 def checksum(data: bytes) -> int:
@@ -145,12 +162,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, packer = TextEncoder.load(tokenizer_path), zstandard.ZstdCompressor(level=LEVEL)
+        gc.freeze()  # the remembered ids hold no cycles, and searching them again and again takes a third of the time
+        gc.disable()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encoder.encode(text) + end
                 rows.append((doc_id, len(ids) // 4, checksum(ids), packer.compress(ids)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "checksum", "frame"])
+        gc.enable()
 
     known = docs.where(F.col("doc_id").isNotNull())
     texts = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
