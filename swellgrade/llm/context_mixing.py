@@ -163,7 +163,8 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
 
         def rows() -> Iterator[pd.DataFrame]:
             for group, words in found.items():
-                yield pd.DataFrame({"token": list(words), "group": group, "times": [*words.values()]}).astype({"group": "int32", "times": "int64"})
+                token = pd.Series(list(words), dtype=object)
+                yield pd.DataFrame({"token": token, "times": pd.Series([*words.values()], dtype="int64")}).assign(group=group)[["token", "group", "times"]]
                 words.clear()
 
         for batch in batches:
