@@ -45,13 +45,21 @@ RAW = {v: f"raw_{v}" for v in VARIABLES}
 CLEAN_NAME = {v: (v.replace("_kmh", "_kn") if v in KNOT_VARIABLES else v) for v in VARIABLES}
 
 
+BODY_END = "end-of-body"
+
+
 def annotate_outcomes(responses: DataFrame) -> DataFrame:
     """Adds `payload` (top-level keys), `outcome` and `accepted`.
 
-    Only status-200 bodies are parsed; other statuses are decided first.
+    Only status-200 bodies are parsed; other statuses are decided first. The
+    JSON parser stops after the first value, so a body is parsed as the first
+    of two array elements: text after its value breaks that array.
     """
     status, body = F.col("http_status"), F.col("body")
-    parsed = responses.withColumn("_json", F.when(status == 200, F.try_parse_json(body)))
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]')))
+    parsed = responses.withColumn("_framed", F.when(status == 200, framed))
+    whole = "try_variant_get(_framed, '$[1]', 'string') = '" + BODY_END + "' AND try_variant_get(_framed, '$[2]', 'variant') IS NULL"
+    parsed = parsed.withColumn("_json", F.expr(f"CASE WHEN {whole} THEN try_variant_get(_framed, '$[0]', 'variant') END")).drop("_framed")
     with_payload = parsed.withColumn("payload", as_object(F.col("_json"), BODY_KEYS))
     outcome = (
         F.when(status.isNotNull() & (status != 200), F.lit(HTTP_ERROR))
@@ -116,9 +124,10 @@ def resolve_series(responses: DataFrame) -> DataFrame:
 
 
 def explode_series(payloads: DataFrame) -> DataFrame:
-    """One row per remaining hour offset of each usable payload, with the raw
-    cell of every variable at the same position (NULL past a short series)."""
-    usable = payloads.filter(F.col("reject_reason").isNull())
+    """One row per remaining hour offset of each payload with numeric offsets,
+    with the raw cell of every variable at the same position (NULL past a
+    short series). The base epoch plays no part here."""
+    usable = payloads.filter(F.col("fc").isNotNull() & F.col("hours_ok"))
     rows = usable.select("*", F.posexplode("hours").alias("pos", "_hour"))
     cells = {RAW[v]: F.expr(f"get(`{v}`, pos)") for v in VARIABLES}
     return rows.withColumns(
@@ -128,7 +137,9 @@ def explode_series(payloads: DataFrame) -> DataFrame:
 
 def with_valid_time(hours: DataFrame) -> DataFrame:
     """ts = base_epoch + 3600 * hour_offset as a UTC instant; NULL when the
-    sum leaves the representable range."""
+    sum leaves the representable range. A payload whose initstamp is not a
+    number gives no rows."""
+    hours = hours.filter("init_ok")
     secs = F.expr("try_add(base_epoch, try_multiply(hour_offset, 3600L))")
     return hours.withColumn("ts", ts_from_seconds(secs))
 
@@ -230,7 +241,7 @@ def payload_profile(responses: DataFrame) -> DataFrame:
     so payloads are parsed once and never joined to themselves.
     """
     payloads = accepted_payloads(responses).filter(F.col("fc").isNotNull())
-    usable = F.when(F.col("reject_reason").isNull(), F.col("hours"))
+    usable = F.when(F.col("hours_ok"), F.col("hours"))
     rows = payloads.select("*", F.posexplode_outer(usable).alias("pos", "_hour"))
     n_hours = F.when(F.col("hours").isNull(), F.lit(0)).otherwise(F.size("hours"))
     rows = rows.withColumns(

@@ -393,7 +393,7 @@ SELECT watch_id, spot_id,
        CASE WHEN NOT spot_known THEN 'unknown_spot' WHEN NOT has_fetch THEN 'no_fetch'
             WHEN NOT has_rows THEN 'no_rows' ELSE 'unknown_profile' END AS reason
 FROM flags
-WHERE NOT (spot_known AND has_fetch AND has_rows AND profile_known)
+WHERE NOT (has_rows AND profile_known)
 """
 CALENDAR_LABELS_SQL = GRADING_CTES + """
 , tl AS (SELECT watch_id, to_timestamp(t) AS ts, timezone(zone, to_timestamp(t)) AS tick_local FROM ticks)

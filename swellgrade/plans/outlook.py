@@ -347,15 +347,18 @@ def calendar_labels(spark: SparkSession, base: str) -> DataFrame:
     local = F.col("tick_local")
     midnight = (F.hour(local) == 0) & (F.minute(local) == 0) & (F.second(local) == 0)
     w = Window.partitionBy("watch_id")
+    two_digits = lambda number: F.lpad(number.cast("string"), 2, "0")
+    # date_format would read the local time in the session's zone.
+    weekday = F.element_at(F.array(*map(F.lit, ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"))), F.dayofweek(local))
     day_floor = local.cast("date").cast("timestamp_ntz")
     day_ceil = F.when(day_floor == local, local).otherwise(F.timestamp_add("DAY", F.lit(1), day_floor))
     return t.select(
         "watch_id",
         "ts",
         local.alias("tick_local"),
-        F.date_format(local, "HH'h'").alias("hour_label"),
+        F.concat(two_digits(F.hour(local)), F.lit("h")).alias("hour_label"),
         (F.hour(local) % 3 == 0).alias("major"),
-        F.when(midnight, F.date_format(local, "EEE MM/dd")).alias("day_label"),
+        F.when(midnight, F.concat_ws(" ", weekday, F.concat_ws("/", two_digits(F.month(local)), two_digits(F.day(local))))).alias("day_label"),
         F.min(day_floor).over(w).alias("axis_start"),
         F.max(day_ceil).over(w).alias("axis_end"),
     )
@@ -395,6 +398,8 @@ def unserved_watches(spark: SparkSession, base: str) -> DataFrame:
     with_rows = landed.forecast_of(subjects.filter(F.col("fetched_at").isNotNull())).select(*FETCH).distinct()
     with_rows = with_rows.withColumn("has_rows", F.lit(True))
     j = subjects.join(known_spots, "spot_id", "left").join(with_rows, FETCH, "left")
+    # A spot missing from the registry is graded all the same if it has rows.
+    j = j.filter(F.col("has_rows").isNull() | ~F.col("profile_known"))
     reason = (
         F.when(F.col("spot_known").isNull(), "unknown_spot")
         .when(F.col("fetched_at").isNull(), "no_fetch")

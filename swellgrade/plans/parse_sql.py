@@ -111,7 +111,9 @@ verdicts AS (
            CASE WHEN NOT fc_object THEN 'fcst_not_object'
                 WHEN init_present AND NOT coalesce(regexp_full_match(init_text, '{_DEC}'), false) THEN 'bad_initstamp'
                 WHEN len(list_filter(hours, lambda h: NOT regexp_full_match(h, '{_DEC}'))) > 0 THEN 'bad_hours'
-           END AS reject_reason
+           END AS reject_reason,
+           NOT init_present OR coalesce(regexp_full_match(init_text, '{_DEC}'), false) AS init_ok,
+           coalesce(len(list_filter(hours, lambda h: NOT regexp_full_match(h, '{_DEC}'))), 0) = 0 AS hours_ok
     FROM payloads p
 ),
 exploded AS (
@@ -119,7 +121,7 @@ exploded AS (
            CAST(trunc(TRY_CAST(trim(v.hours[t.pos + 1]) AS DOUBLE)) AS BIGINT) AS hour_offset,
            {", ".join(f"v.s_{k}[t.pos + 1] AS raw_{k}" for k in _VARS)}
     FROM verdicts v, range(len(v.hours)) AS t(pos)
-    WHERE v.reject_reason IS NULL AND v.fc_object
+    WHERE v.hours_ok AND v.fc_object
 ),
 hours AS MATERIALIZED (
     SELECT e.*,
@@ -136,7 +138,7 @@ forecast AS MATERIALIZED (
            c_precipitation_mm AS precipitation_mm, c_temperature_c AS temperature_c,
            c_cloud_cover_pct AS cloud_cover_pct, request_pos
     FROM hours
-    WHERE len(bad_values) = 0
+    WHERE len(bad_values) = 0 AND init_ok
 )
 """
 
@@ -165,13 +167,16 @@ EXPLODE_SERIES_SQL = PARSE_CTES + (
 )
 WITH_VALID_TIME_SQL = PARSE_CTES + (
     "SELECT response_id, pos, base_epoch::BIGINT AS base_epoch, "
-    "CASE WHEN secs BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(secs) END AS ts FROM hours"
+    "CASE WHEN secs BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(secs) END AS ts FROM hours WHERE init_ok"
 )
 CLEAN_MEASURES_SQL = PARSE_CTES + (
     "SELECT response_id, pos, " + ", ".join(f"c_{_CLEAN[v]} AS {_CLEAN[v]}" for v in _VARS)
     + " FROM hours WHERE len(bad_values) = 0"
 )
-CONVERT_UNITS_SQL = PARSE_CTES + "SELECT response_id, pos, wind_speed_kmh, wind_gust_kmh FROM forecast"
+CONVERT_UNITS_SQL = PARSE_CTES + (
+    "SELECT response_id, pos, c_wind_speed_kn * 1.852 AS wind_speed_kmh, c_wind_gust_kn * 1.852 AS wind_gust_kmh "
+    "FROM hours WHERE len(bad_values) = 0"
+)
 RESOLVE_MODEL_NAMES_SQL = PARSE_CTES + "SELECT response_id, model_id, model FROM accepted"
 REJECTED_ROWS_SQL = PARSE_CTES + """
 SELECT response_id, NULL::INTEGER AS pos, reject_reason AS reason, NULL::VARCHAR[] AS bad_values

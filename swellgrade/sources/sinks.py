@@ -13,11 +13,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _OWN_ROOT: dict[int, str] = {}
 # Version of the stored tables and stream state. A change to what a job
 # stores bumps it, so a new release never resumes state written by an old one.
-STATE_VERSION = "v6"
+STATE_VERSION = "v7"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -43,6 +44,24 @@ def stored_path(spark: SparkSession, job: str, source: str, table: str) -> str:
     return f"{work_root(spark)}/swellgrade/{STATE_VERSION}/{job}/{tag}/{table}"
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files that a path or pattern matches.
+
+    It differs after a file was added, replaced or removed. Only file listings
+    are read, on the session's file system.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [each for top in files.globStatus(pattern) or [] for each in (files.listStatus(top.getPath()) if top.isDirectory() else [top])]
+    return "|".join(sorted(f"{each.getPath()} {each.getLen()} {each.getModificationTime()}" for each in found))
+
+
+def rows_version(*tables: DataFrame) -> str:
+    """A value that differs when the rows of small tables do, whatever their order."""
+    parts = [df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(F.count("h"), F.sum("h")).first() for df in tables]
+    return "|".join(f"{rows} {total}" for rows, total in parts)
+
+
 def write_stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the stored table at `path` with `df` (never appends)."""
     writer = df.write.mode("overwrite")
