@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 WORD_START = "▁"
 VOCABULARY_FILE = "piece_bpe_32k.model"
-# Nodes of one trie. A full trie is started anew: counts stay the same, only
-# prefixes met again are scored again.
-MOST_NODES = 400_000
+# Nodes of one trie, and pre-tokens whose counts are remembered. What is full is
+# started anew: counts stay the same, only prefixes met again are scored again.
+MOST_NODES, MOST_WORDS = 400_000, 1_000_000
 
 
 def zipf_pieces(model_file: str) -> dict[str, float]:
@@ -49,16 +49,19 @@ class PieceTrie:
     """
 
     def __init__(self, pieces: dict[str, float], most_nodes: int = MOST_NODES):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # Every beginning of a piece, with the piece's score if it is one itself.
+        self.beginnings: dict[str, float | None] = {piece[:end]: None for piece in pieces for end in range(1, len(piece))}
+        self.beginnings.update(pieces)
         self.byte_score = min(pieces.values(), default=0.0) - 10.0
         self.most_nodes = most_nodes
+        self.terminal: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
         self.children: dict[tuple[int, str], int] = {}
         self.score, self.tokens = [0.0], [0]
-        self.terminal: dict[str, int] = {}
+        # Where the pieces begin that may still go on behind a node.
+        self.begun: list[tuple[int, ...]] = [()]
 
     def count(self, pretoken: str) -> int:
         known = self.terminal.get(pretoken)
@@ -73,6 +76,8 @@ class PieceTrie:
             if node is None:
                 node = self.children[step] = self._extend(pretoken, end, path)
             path.append(node)
+        if len(self.terminal) >= MOST_WORDS:
+            self.terminal.clear()
         self.terminal[pretoken] = tokens = self.tokens[path[-1]]
         return tokens
 
@@ -80,10 +85,15 @@ class PieceTrie:
         """A new node for text[:end]: the best piece that ends there."""
         size = len(text[end - 1].encode("utf-8"))
         best, tokens = self.score[path[-1]] + size * self.byte_score, self.tokens[path[-1]] + size
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            gain = self.pieces.get(text[start:end])
-            if gain is not None and self.score[path[start]] + gain >= best:
-                best, tokens = self.score[path[start]] + gain, self.tokens[path[start]] + 1
+        begun = []
+        for start in (end - 1, *self.begun[path[-1]]):
+            piece = text[start:end]
+            if piece in self.beginnings:
+                begun.append(start)
+                gain = self.beginnings[piece]
+                if gain is not None and self.score[path[start]] + gain >= best:
+                    best, tokens = self.score[path[start]] + gain, self.tokens[path[start]] + 1
+        self.begun.append(tuple(begun))
         self.score.append(best)
         self.tokens.append(tokens)
         return len(self.score) - 1
