@@ -8,6 +8,10 @@ each domain meet its target.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -76,25 +80,40 @@ def fit_rates(measured: DataFrame, targets: list[float] | None = None, least: fl
     `measured` has n_tokens and posterior. Without targets, the domains get
     their shares to the power `SMOOTHING`, at a total that uses no domain less
     than once. The residual of each domain is taken relative to its tokens, so
-    a full step is safe; every step is one small aggregation.
+    a full step is safe. Documents whose posteriors agree to a hundredth are
+    added up once, before the first step; each step is one pass over these sums.
     """
-    size = lambda: measured.select("posterior").first()
-    if size() is None:
+    first = measured.select("posterior").first()
+    if first is None:
         return []
-    domains = len(size()[0])
-    tokens = lambda rate: measured.agg(*[F.sum(rate * F.col("n_tokens") * F.col("posterior")[k]) for k in range(domains)]).first()
-    have = [float(total or 0) for total in tokens(F.lit(1.0))]
+    domains = len(first[0])
+    sums = [F.sum(F.col("n_tokens") * F.col("posterior")[k]) for k in range(domains)]
+    alike = F.transform("posterior", lambda share: F.round(share, 2))
+    cells = keep(measured.where("n_tokens > 0").groupBy(alike.alias("alike")).agg(F.array(*sums).alias("tokens")).select("tokens"), "posterior-cells")
+
+    def totals(steps: list[list[float]]) -> np.ndarray:
+        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                tokens = np.stack(batch["tokens"].to_list()) if len(batch) else np.zeros((0, domains))
+                posterior = tokens / tokens.sum(axis=1, keepdims=True)
+                rate = np.full(len(tokens), min(max(1.0, least), most))
+                for step in steps:
+                    rate = np.clip(rate - posterior @ np.array(step), least, most)
+                yield pd.DataFrame({"tokens": [rate @ tokens]})
+
+        parts = cells.mapInPandas(add_up, "tokens array<double>").collect()  # one short row per batch of cells
+        return np.sum([row["tokens"] for row in parts], axis=0) if parts else np.zeros(domains)
+
+    have = totals([]) / min(max(1.0, least), most)
     if targets is None:
-        weights = [total**SMOOTHING for total in have]
-        scale = max((total / weight for total, weight in zip(have, weights, strict=True) if weight), default=0.0)
-        targets = [scale * weight for weight in weights]
+        weights = have**SMOOTHING
+        targets = weights * max((total / weight for total, weight in zip(have, weights, strict=True) if weight), default=0.0)
     steps: list[list[float]] = []
     for _ in range(MOST_STEPS):
-        now = tokens(rate_of(F.col("posterior"), steps, least, most)) if steps else have
-        off = [((x or 0.0) - target) / total if total else 0.0 for x, target, total in zip(now, targets, have, strict=True)]
-        if max(map(abs, off)) < TOLERANCE or steps and max(abs(x - y) for x, y in zip(off, steps[-1], strict=True)) < TOLERANCE / 100:
+        off = np.divide(totals(steps) - targets, have, out=np.zeros(domains), where=have > 0)
+        if np.abs(off).max() < TOLERANCE or steps and np.abs(off - steps[-1]).max() < TOLERANCE / 10:
             break  # met, or as near as the bounds allow
-        steps.append(off)
+        steps.append(off.tolist())
     return steps
 
 
