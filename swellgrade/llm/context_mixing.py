@@ -43,29 +43,36 @@ def _mix(value: np.ndarray, salt: int) -> np.ndarray:
 
 
 class Spelling:
-    """The bytes of some words, each followed by a space, and their contexts."""
+    """The bytes of some words, each followed by a space, and their contexts.
+
+    Contexts depend on a word's beginning only. So each distinct beginning of a
+    group is held once, and `place` leads from every byte to it.
+    """
 
     def __init__(self, words: list[str], groups: np.ndarray):
         encoded = [word.encode() for word in words]
         sizes = np.fromiter(map(len, encoded), "int64", len(encoded)) + 1
-        self.bytes = np.frombuffer(b" ".join([*encoded, b""]), dtype="uint8").astype("uint64")
+        letters = np.frombuffer(b" ".join([*encoded, b""]), dtype="uint8").astype("uint64")
         self.starts = np.cumsum(sizes) - sizes
         self.word = np.repeat(np.arange(len(words)), sizes)
-        within = np.arange(len(self.bytes)) - self.starts[self.word]
+        within = np.arange(len(letters)) - self.starts[self.word]
         group = groups[self.word].astype("uint64") + np.uint64(1)
-        before = np.zeros(len(self.bytes), dtype="uint64")
+        before = np.zeros(len(letters), dtype="uint64")
         last = []
         for back in range(1, 5):  # the last letters of the word, up to four
-            before[back:] |= np.where(within[back:] >= back, self.bytes[:-back], 0).astype("uint64") << np.uint64(8 * back - 8)
+            before[back:] |= np.where(within[back:] >= back, letters[:-back], 0).astype("uint64") << np.uint64(8 * back - 8)
             last.append(before.copy())
         powers = np.cumprod(np.full(int(sizes.max(initial=1)), 0x100000001B3, dtype="uint64"))
-        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((self.bytes + np.uint64(1)) * powers[within])])
+        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((letters + np.uint64(1)) * powers[within])])
         beginning = sums[:-1] - sums[self.starts][self.word]
         contexts = [last[0] + (group << np.uint64(32)), last[2], last[3] + (group << np.uint64(32)), beginning, beginning + _mix(group, 7)]
-        self.contexts = [_mix(context, 101 + i) for i, context in enumerate(contexts)]
+        reached = sums[1:] - sums[self.starts][self.word] + _mix(group, 7)
+        _, distinct, self.place = np.unique(reached, return_index=True, return_inverse=True)
+        self.bytes = letters[distinct]
+        self.contexts = [_mix(context[distinct], 101 + i) for i, context in enumerate(contexts)]
 
     def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each of a byte's eight bits: its values, and the table slot of every context."""
+        """For each of a byte's eight bits: its values, and the table slot of every context, by distinct beginning."""
         for position in range(8):
             node = (np.uint64(1) << np.uint64(position)) | (self.bytes >> np.uint64(8 - position))
             slots = [(_mix(context + node, 13) >> np.uint64(64 - TABLE_BITS)).astype("int64") for context in self.contexts]
@@ -75,11 +82,12 @@ class Spelling:
 def add_counts(counts: np.ndarray, words: list[str], groups: np.ndarray, times: np.ndarray, frequent: np.ndarray) -> None:
     """Add words that occur `times` to the bit counts (predictor, bit, slot)."""
     spelled = Spelling(words, groups)
-    weight = times[spelled.word].astype("float32")
-    known = frequent[spelled.word]
+    total = lambda weights: np.bincount(spelled.place, weights[spelled.word], len(spelled.bytes)).astype("float32")
+    weight, of_frequent = total(times), total(times * frequent)
+    known = of_frequent > 0
     for bit, slots in spelled.bits():
         for i, slot in enumerate(slots):
-            at, own, value = (slot[known], weight[known], bit[known]) if i >= 3 else (slot, weight, bit)
+            at, own, value = (slot[known], of_frequent[known], bit[known]) if i >= 3 else (slot, weight, bit)
             np.add.at(counts[i].reshape(-1), value * (1 << TABLE_BITS) + at, own)
 
 
@@ -106,11 +114,16 @@ class Mixer:
         return gate, np.stack([*odds, np.ones_like(odds[0])], axis=1)
 
     def log_odds(self, odds: list[np.ndarray]) -> np.ndarray:
-        gate, inputs = self._inputs(odds)
-        mixed = np.clip(np.einsum("ij,ij->i", self.weights[gate], inputs), -12, 12)
-        ones, seen = self.ones[gate, np.rint(mixed).astype("int64") + 12], self.seen[gate, np.rint(mixed).astype("int64") + 12]
-        corrected = np.log(ones / (seen - ones)) + mixed - np.rint(mixed)
-        return (mixed + corrected) / 2
+        gate = sum((odd != 0).astype("int32") << i for i, odd in enumerate(odds))
+        weights = self.weights.T.astype("float32")
+        mixed = weights[-1][gate]
+        for own, odd in zip(weights, odds, strict=False):
+            mixed += own[gate] * odd
+        mixed = np.clip(mixed, -12, 12)
+        nearest = np.rint(mixed)
+        corrections = np.log(self.ones / (self.seen - self.ones)).astype("float32")
+        corrected = corrections.reshape(-1)[gate * corrections.shape[1] + nearest.astype("int32") + 12]
+        return mixed + (corrected - nearest) / 2
 
     def learn(self, odds: list[np.ndarray], bit: np.ndarray) -> None:
         """One online step: gradients of the coding cost, scaled by their past size."""
@@ -128,9 +141,10 @@ def fit_mixer(counts: np.ndarray, words: list[str], groups: np.ndarray) -> Mixer
     """Weights from one pass over training words, each predicted as if the counts lacked it."""
     mixer = Mixer()
     for start in range(0, len(words), 250):
-        for bit, slots in Spelling(words[start : start + 250], groups[start : start + 250]).bits():
-            odds = []
-            for i, slot in enumerate(slots):
+        spelled = Spelling(words[start : start + 250], groups[start : start + 250])
+        for bits, slots in spelled.bits():
+            odds, bit = [], bits[spelled.place]
+            for i, slot in enumerate(slot[spelled.place] for slot in slots):
                 zeros, ones = counts[i, 0, slot], counts[i, 1, slot]
                 odds.append(_stretch(np.maximum(zeros - (bit == 0), 0), np.maximum(ones - (bit == 1), 0)))
             mixer.learn(odds, bit)
@@ -142,9 +156,9 @@ def word_scores(tables: np.ndarray, mixer: Mixer, words: list[str], group: int)
     spelled = Spelling(words, np.full(len(words), group))
     cost = np.zeros(len(spelled.bytes))
     for bit, slots in spelled.bits():
-        odds = mixer.log_odds([tables[i, slot].astype("float32") for i, slot in enumerate(slots)])
-        cost -= np.logaddexp(0, np.where(bit == 1, -odds, odds))
-    return np.add.reduceat(cost, spelled.starts) / np.log(10) if len(words) else cost
+        odds = mixer.log_odds([tables[i][slot].astype("float32") for i, slot in enumerate(slots)])
+        cost -= np.log(1 + np.exp(np.where(bit == 1, -odds, odds)))
+    return np.add.reduceat(cost[spelled.place], spelled.starts) / np.log(10) if len(words) else cost
 
 
 def _tokens(text: str) -> list[str]:
@@ -199,7 +213,7 @@ def learn_counts(vocabulary: DataFrame, least_frequent: int, words: int) -> np.n
         summed = sum(np.frombuffer(part, dtype="float32") for part in chunks["counts"])
         return pd.DataFrame({"chunk": chunks["chunk"][:1], "counts": [summed.astype("float32").tobytes()]})
 
-    parts = vocabulary.where("counts is not null").repartition(max(2, -(-words // 700_000)))
+    parts = vocabulary.where("counts is not null").repartition(max(2, -(-words // 700_000))).sortWithinPartitions("token")
     summed = parts.mapInPandas(learn, "chunk int, counts binary").groupBy("chunk").applyInPandas(total, "chunk int, counts binary")
     counts = np.zeros((PREDICTORS * 2 << (TABLE_BITS - CHUNK_BITS), 1 << CHUNK_BITS), dtype="float32")
     for row in summed.toLocalIterator():
@@ -247,7 +261,8 @@ def text_scores(docs: DataFrame) -> DataFrame:
             yield pd.Series(list(np.stack(for_groups, axis=1)))
 
     base = F.log10((times + 1) / F.lit(float(trained + known + 1)))
-    scored = keep(vocabulary.select("token", times.alias("times"), base.alias("base"), spell("token").alias("scores")), "word-scores")
+    in_order = vocabulary.sortWithinPartitions("token")  # words that begin alike meet in one batch
+    scored = keep(in_order.select("token", times.alias("times"), base.alias("base"), spell("token").alias("scores")), "word-scores")
     sums = _document_sums(docs, scored, groups)
     by_group = F.zip_with("scores", F.array(*map(F.lit, prior.tolist())), lambda score, share: score + share)
     likeliest = F.array_max("by_group")
