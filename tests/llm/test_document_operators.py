@@ -154,6 +154,13 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert np.allclose(totals, [2000, 1500], rtol=0.01)
 
 
+def test_mixing_keeps_odd_rows(spark):
+    for rows in (ODD, ODD[:2], []):
+        mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCS))
+        assert mixed.columns == ["doc_id", "text", "lang", "score"]
+        assert {row["doc_id"] for row in mixed.collect()} == {row[0] for row in rows}
+
+
 def test_word_probabilities_add_up_to_less_than_one():
     words = [a + b for a in "abcdefgh" for b in ["", *"abcdefgh"]]
     counts = np.zeros((context_mixing.PREDICTORS, 2, 1 << context_mixing.TABLE_BITS), dtype="float32")
