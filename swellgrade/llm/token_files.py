@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import gc
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -20,6 +19,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -34,36 +35,75 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SKIPPABLE_MAGIC, SEEK_TABLE_MAGIC, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 LEVEL = 3
-# Distinct words, and distinct pieces of words, whose ids a worker remembers.
-MOST_WORDS, MOST_PIECES = 400_000, 600_000
+# Distinct words, and distinct pieces of words, whose ids a worker remembers; as many older ones wait to be used again.
+MOST_REMEMBERED = 250_000
 # How a byte-level pre-tokenizer splits text, and the characters that stand for bytes in
 # its vocabulary: printable Latin-1 characters for themselves, the others for 256 and up.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_SPACE_NAME = chr(_BYTE_NAMES[ord(" ")])
+_INNER_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}] (?:[\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
+PART_BYTES = 10_000_000
+# Marks after a word; they form a piece of their own.
+_MARKS = ".,;:!?"
+
+
+def _is_plain(word: str) -> bool:
+    """Whether a word consists of letters, marks, or letters and then marks."""
+    letters = word.rstrip(_MARKS)
+    return not letters or letters.isalpha()
 
 
 class _Remembered(dict[str, bytes]):
-    """Token ids by word, found at the first lookup; started anew when full."""
+    """Token ids by word, found at the first lookup. When full, it forgets those unused since it was last full."""
 
     def __init__(self, find: Callable[[str], bytes]):
         self.find = find
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > MOST_WORDS:
+        if len(self) >= MOST_REMEMBERED:
+            self.older = self.copy()
             self.clear()
-        ids = self[word] = self.find(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.find(word)
+        self[word] = ids
         return ids
 
 
+class _Letters(dict[str, str | None]):
+    """The vocabulary's name for the bytes of a letter; None for what the library doesn't take for one."""
+
+    def __init__(self, pieces: Callable[[str], list[tuple[str, tuple[int, int]]]]):
+        self.pieces = pieces
+
+    def __missing__(self, char: str) -> str | None:
+        first, *more = self.pieces(f"a{char}")
+        name = self[char] = None if more else first[0][1:]
+        return name
+
+
+class _SplitAlike(dict[str, bool]):
+    """Whether the library cuts text around a character as `_PIECE` does; their Unicode versions differ."""
+
+    def __init__(self, pieces: Callable[[str], list[tuple[str, tuple[int, int]]]]):
+        self.pieces = pieces
+
+    def __missing__(self, char: str) -> bool:
+        text = f" a{char}1{char} !{char}"
+        alike = self[char] = [text[start:end] for _, (start, end) in self.pieces(text)] == _PIECE.findall(text)
+        return alike
+
+
 class TextEncoder:
     """Token ids of texts by the tokenizers library, as little-endian bytes.
 
     A byte-level pre-tokenizer always starts a new piece at a space that has a
     word on at least one side, so texts are cut there and each distinct word is
-    encoded only once. Texts with spaces inside longer white space are encoded
-    whole.
+    looked up once for each part of a batch. Texts with spaces inside
+    longer white space are encoded whole.
     """
 
     _of_path: dict[str, TextEncoder] = {}
@@ -75,10 +115,13 @@ class TextEncoder:
         # The ids of special tokens inside a text come from the library's own search for them.
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
-        self.by_word = self.by_word and not any(" " in token for token in self.special)
+        self.by_word = self.by_word and not any(" " in token or _is_plain(token) for token in self.special)
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.after_space = _Remembered(lambda word: self._word(f" {word}"))
-        self.pieces: dict[str, bytes] = {}
+        self.after_space = _Remembered(self._after_space)
+        self.pieces = _Remembered(lambda piece: self._ids(piece.encode().decode("latin-1").translate(_BYTE_NAMES)))
+        if self.by_word:
+            self.letters = _Letters(self.tokenizer.pre_tokenizer.pre_tokenize_str)
+            self.split_alike = _SplitAlike(self.tokenizer.pre_tokenizer.pre_tokenize_str)
 
     @classmethod
     def load(cls, path: str) -> TextEncoder:
@@ -87,28 +130,55 @@ class TextEncoder:
             cls._of_path[path] = cls(path)
         return cls._of_path[path]
 
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or _INNER_SPACE.search(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        return self._word(first) + b"".join(map(self.after_space.__getitem__, rest))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text."""
+        if not self.by_word:
+            yield from map(self._whole, texts.to_pylist())
+            return
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype("int64"))
+        start = 0
+        while start < len(texts):  # parts of bounded size, or one longer text
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PART_BYTES, "right")))
+            yield from self._encode_part(texts.slice(start, stop - start))
+            start = stop
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        whole = pc.match_substring_regex(texts, _INNER_SPACE).to_pylist()
+        words = pc.split_pattern(texts, " ")
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        words = words.flatten()
+        distinct = words.dictionary_encode()
+        ids = [self.after_space[word] for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        places = distinct.indices.to_numpy()
+        start = 0
+        for i, end in enumerate(ends.tolist()):
+            if whole[i]:
+                yield self._whole(texts[i].as_py())
+            else:
+                yield self._word(words[start].as_py()) + b"".join(map(ids.__getitem__, places[start + 1 : end].tolist()))
+            start = end
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _ids(self, named: str) -> bytes:
+        """Ids of one piece, its bytes named as in the vocabulary."""
+        return b"".join([self.id_bytes[token.id] for token in self.tokenizer.model.tokenize(named)])
+
+    def _after_space(self, word: str) -> bytes:
+        letters = word.rstrip(_MARKS)
+        if letters.isalpha():  # most words
+            names = [letters] if letters.isascii() else [self.letters[char] for char in letters]
+            if None not in names:
+                if len(letters) < len(word):
+                    return self.after_space[letters] + self.pieces[word[len(letters) :]]
+                return self._ids(_SPACE_NAME + "".join(names))
+        return self._word(f" {word}")
+
     def _word(self, word: str) -> bytes:
-        if any(token in word for token in self.special):
+        if any(token in word for token in self.special) or not (word.isascii() or all([self.split_alike[char] for char in word])):
             return self._whole(word)
-        found = []
-        for piece in _PIECE.findall(word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                if len(self.pieces) > MOST_PIECES:
-                    self.pieces.clear()
-                named = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
-                ids = self.pieces[piece] = b"".join([self.id_bytes[token.id] for token in self.tokenizer.model.tokenize(named)])
-            found.append(ids)
-        return b"".join(found)
+        return b"".join([self.pieces[piece] for piece in _PIECE.findall(word)])
 
 
 def checksum(data: bytes) -> int:
@@ -160,21 +230,23 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID)
     """(doc_id, n_tokens, checksum, frame): each text's ids and the end id, compressed where the text lies."""
     end = end_id.to_bytes(4, "little")
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = TextEncoder.load(tokenizer_path), zstandard.ZstdCompressor(level=LEVEL)
         gc.freeze()  # the remembered ids hold no cycles, and searching them again and again takes a third of the time
         gc.disable()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
-                rows.append((doc_id, len(ids) // 4, checksum(ids), packer.compress(ids)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "checksum", "frame"])
+            for text_ids in encoder.encode(batch["text"]):
+                ids = text_ids + end
+                rows.append((len(ids) // 4, checksum(ids), packer.compress(ids)))
+            n_tokens, checksums, frames = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = [batch["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(checksums, pa.int64()), pa.array(frames, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "checksum", "frame"])
         gc.enable()
 
     known = docs.where(F.col("doc_id").isNotNull())
     texts = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, n_tokens long, checksum long, frame binary")
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, checksum long, frame binary")
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from swellgrade.llm import context_mixing, decontamination, fingerprints, mixing, page_text, quality, simhash, token_counts, token_files, urls
@@ -61,8 +62,8 @@ def test_token_files_read_back_what_the_tokenizer_gives(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, token_files.TOKENIZER_FILE)
     encoder = token_files.TextEncoder.load(path)
     draw = random.Random(2)
-    texts = ["".join(draw.choices(["a", "B", " ", "\n", "\t", "'s", "1", ".", "é", "　", "<|endoftext|>"], k=draw.randint(0, 12))) for _ in range(3000)]
-    assert all(encoder.encode(text) == encoder._whole(text) for text in texts)
+    texts = ["".join(draw.choices(["a", "B", " ", "\n", "\t", "'s", "1", ".", "é", "　", "\u1c89", "\U00031350", "<|endoftext|>"], k=draw.randint(0, 12))) for _ in range(3000)]
+    assert list(encoder.encode(pa.array(texts, pa.string()))) == [encoder._whole(text) for text in texts]
     rows = sorted(token_files.tokenize(spark, spark.createDataFrame(ODD, DOCS), tokenizer_dir).collect())
     start = 0
     for (doc_id, text, *_), row in zip(ODD, rows, strict=True):
