@@ -338,6 +338,31 @@ BACKFILL_GRADES_SQL = grading_ctes(FETCH_SUBJECTS) + """
 SELECT s.spot_id, s.fetched_at, to_timestamp(h.t) AS ts, h.status
 FROM graded_hours h JOIN subjects s USING (watch_id)
 """
+SPOT_WEEK_HEATMAP_SQL = grading_ctes(PAIR_SUBJECTS) + """
+, h AS (
+    SELECT s.spot_id, g.watch_id, g.status, CAST(timezone(g.zone, to_timestamp(g.t)) AS DATE) AS local_date
+    FROM graded_hours g JOIN subjects s USING (watch_id)
+)
+SELECT spot_id, local_date, count(DISTINCT watch_id) AS profiles,
+       count(*) FILTER (WHERE status = 'green') AS green_hours,
+       count(*) FILTER (WHERE status = 'yellow') AS yellow_hours,
+       count(*) FILTER (WHERE status = 'red') AS red_hours
+FROM h GROUP BY spot_id, local_date
+"""
+USUAL_GOOD_HOURS_SQL = grading_ctes(FETCH_SUBJECTS) + """
+, h AS (
+    SELECT s.spot_id, g.status, g.t, hour(timezone(g.zone, to_timestamp(g.t))) AS local_hour
+    FROM graded_hours g JOIN subjects s USING (watch_id)
+    WHERE to_timestamp(g.t) >= s.fetched_at
+    QUALIFY row_number() OVER (PARTITION BY s.spot_id, g.t ORDER BY s.fetched_at DESC) = 1
+)
+SELECT spot_id, local_hour::INTEGER AS local_hour,
+       count(*) FILTER (WHERE status = 'green') AS green,
+       count(*) FILTER (WHERE status = 'yellow') AS yellow,
+       count(*) FILTER (WHERE status = 'red') AS red,
+       count(*) FILTER (WHERE status = 'green') / count(*) AS green_share
+FROM h GROUP BY spot_id, local_hour
+"""
 REFRESH_OUTLOOK_SQL = grading_ctes(REFRESH_SUBJECTS) + """
 SELECT sp.spot_id, sp.profile_id, s.fetched_at, sp.span_start, sp.span_end, sp.status, sp.hours
 FROM spans sp JOIN subjects s USING (watch_id)
@@ -431,6 +456,8 @@ GRADING_QUERIES.update(
         "outlook": OUTLOOK_SQL,
         "best_spots_per_profile": BEST_SPOTS_PER_PROFILE_SQL,
         "backfill_grades": BACKFILL_GRADES_SQL,
+        "spot_week_heatmap": SPOT_WEEK_HEATMAP_SQL,
+        "usual_good_hours": USUAL_GOOD_HOURS_SQL,
         "refresh_outlook": REFRESH_OUTLOOK_SQL,
         "status_change_alerts": STATUS_CHANGE_ALERTS_SQL,
         "snapshot_revisions": SNAPSHOT_REVISIONS_SQL,

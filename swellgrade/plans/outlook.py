@@ -255,6 +255,21 @@ def daily_outlook(spark: SparkSession, base: str, tolerance: float = DEFAULT_TOL
     )
 
 
+def spot_week_heatmap(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Per spot and local day: hours of each grade at `as_of`, summed over the
+    profiles that watch the spot. The table behind an overview of all spots."""
+    from swellgrade.functions.timecols import utc_to_local
+
+    h = pair_grading(Landed(spark, base), as_of).hours(tolerance)
+    day = utc_to_local(F.col("ts"), F.col("zone")).cast("date").alias("local_date")
+    grades = ("green", "yellow", "red")
+    # One row per profile and day first, so that profiles are counted without a distinct count of hours.
+    per_profile = h.groupBy(*PAIR_KEYS, day).agg(*[F.count_if(F.col("status") == s).alias(s) for s in grades])
+    return per_profile.groupBy("spot_id", "local_date").agg(
+        F.count("*").alias("profiles"), *[F.sum(s).alias(f"{s}_hours") for s in grades]
+    )
+
+
 def model_spread(spark: SparkSession, base: str) -> DataFrame:
     """Disagreement between models per watch, tick and variable (computed
     once per grid, then fanned out to its watches)."""

@@ -8,7 +8,7 @@ from datetime import timedelta
 from helpers import MODELS, utc, write_tables
 
 from swellgrade.operators import ingest
-from swellgrade.plans import outlook
+from swellgrade.plans import jobs, outlook
 from swellgrade.sources.tables import SCHEMAS
 from swellgrade.streaming.forecast_stream import stream_ingest_forecasts
 from swellgrade.streaming.regrade import refresh_outlook
@@ -91,3 +91,19 @@ def test_calendar_labels_ignore_the_session_zone(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert labels and all(row["hour_label"] == row["local"][11:13] + "h" for row in labels)
     assert {row["day_label"] for row in labels} >= {"Mon 03/02", "Tue 03/03", None}
+
+
+def test_spot_days_and_usual_hours_count_each_hour_once(spark, scratch):
+    """A mild day suits one profile and not the other; a later fetch finds it too cold."""
+    spot, asked = "https://spots.test/1", FETCH + timedelta(hours=1)
+    cold = json.dumps({"fcst": {"initstamp": int(FETCH.timestamp()), "hours": [0, 24], "TMP": [-5, -5]}})
+    base = _tables(
+        spark, scratch,
+        profiles=[(PROFILE, "temperature_c", 15.0, 30.0), ("00000000000000bb", "temperature_c", 40.0, 45.0)],
+        watches=[(1, PROFILE, spot, asked, None), (2, PROFILE, spot, asked, None), (3, "00000000000000bb", spot, asked, None)],
+        responses=[_response(1), _response(2, cold, FETCH + timedelta(hours=12))],
+    )
+    days = [tuple(row)[2:] for row in outlook.spot_week_heatmap(spark, base, "2026-03-02 06:00:00").orderBy("local_date").collect()]
+    assert days[:3] == [(2, 24, 0, 24), (2, 1, 0, 47), (2, 0, 0, 48)]
+    hours = {row["local_hour"]: row for row in jobs.usual_good_hours(spark, base).collect()}
+    assert hours[3]["green"] >= 1 and hours[15]["green"] == 0
