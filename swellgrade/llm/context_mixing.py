@@ -1,21 +1,27 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
+"""Language-model scores by logistic mixing of bit predictors with contexts.
 
 A text is a row of words and an end mark. Each word is spelled bit by bit, and
-its end is spelled too. Five hashed contexts predict each bit from what the
-training documents held: the last letters and the word's whole beginning, with
-and without the text's language group. A gate picks the weights that combine
-them, by which contexts are known; a last table, learned from the mixed
-predictions themselves, corrects them. The language group of a text is not
-given: its score is the mixture over all groups, so the text's own words decide.
+its end is spelled too. Five contexts predict each bit from what the training
+documents held: the last letters and the word's whole beginning, with and
+without the text's language group. A gate picks the weights that combine them,
+by which contexts are known; a last table, learned from the mixed predictions
+themselves, corrects them. The language group of a text is not given: its score
+is the mixture over all groups, so the text's own words decide.
 
 Contexts end at the word's start. So a word has one score per group, and each
-distinct word of the corpus is scored once, however often it occurs.
+distinct word of the corpus is scored once, however often it occurs. The
+weights, too, are fitted on distinct words, each with its number of uses.
+
+The distinct words are dealt over ranges of the alphabet, so words that begin
+alike lie together and a range counts its beginnings itself. Counts of contexts
+that ranges share are added up by context and sent back to the ranges that have
+them. No table holds all counts, and none has a fixed size.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,14 +31,17 @@ from pyspark.sql import functions as F
 
 from swellgrade.sources.sinks import keep
 
-PREDICTORS, TABLE_BITS, CHUNK_BITS = 5, 21, 15
+PREDICTORS = 5
 # Language groups told apart; documents of further groups share the last one.
 MOST_GROUPS = 5
-# The most frequent words: they alone teach the whole-beginning contexts, and tasks look them up without a join.
+# The most frequent words: tasks look them up without a join.
 FREQUENT_WORDS = 60_000
-# Words of training text that the mixing weights are fitted on, in one online pass.
-MIXING_WORDS = 60_000
-BATCH_WORDS = 4_000
+# Bytes of distinct words in one range of the alphabet, about.
+RANGE_BYTES = 800_000
+# Distinct beginnings that are scored at a time.
+BATCH = 20_000
+# The mixing weights are fitted until a step would save less than this share of the coding cost.
+MOST_STEPS, LEAST_GAIN = 12, 1e-3
 END = ""  # the end mark is an empty word
 
 
@@ -42,21 +51,46 @@ def _mix(value: np.ndarray, salt: int) -> np.ndarray:
     return value * np.uint64(0xBF58476D1CE4E5B9)
 
 
-class Spelling:
-    """The bytes of some words, each followed by a space, and their contexts.
+def node_totals(context: np.ndarray, letter: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """(row, 0 to 8, group): how often the context was followed by a byte with the same first 0 to 8 bits as the row's.
 
-    Contexts depend on a word's beginning only. So each distinct beginning of a
-    group is held once, and `place` leads from every byte to it.
+    Rows are a context, the byte after it and its uses by group; they may repeat.
     """
+    order = np.lexsort((letter, context))
+    context, letter, times = context[order], letter[order], times[order]
+    totals = np.empty((len(order), 9, times.shape[1]))
+    for bits in range(9):
+        node = letter >> np.uint8(8 - bits) if bits else np.zeros_like(letter)
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (context[1:] != context[:-1]) | (node[1:] != node[:-1])
+        if len(order):
+            totals[order, bits] = np.add.reduceat(times, np.flatnonzero(new))[np.cumsum(new) - 1]
+    return totals
+
+
+def _odds(totals: np.ndarray, without: int) -> np.ndarray:
+    """Log odds of each bit of a row's byte against the opposite bit, `without` uses of the byte; 0 for a context without counts."""
+    taken = totals[:, 1:]
+    return np.log((np.maximum(taken - without, 0) + 0.25) / (totals[:, :-1] - taken + 0.25)).astype("float32")
+
+
+class WordRange:
+    """The distinct words of a range of the alphabet, spelled with a space after each.
 
-    def __init__(self, words: list[str], groups: np.ndarray):
-        encoded = [word.encode() for word in words]
-        sizes = np.fromiter(map(len, encoded), "int64", len(encoded)) + 1
-        letters = np.frombuffer(b" ".join([*encoded, b""]), dtype="uint8").astype("uint64")
+    Contexts depend on a word's beginning only. So each distinct beginning is
+    held once, with the byte it ends in and its uses by group; `place` leads
+    from every byte to it.
+
+    `context`, `letter` and `times` are what other ranges may have too: the last
+    one, three and four letters, and the beginnings of the first and last word.
+    """
+
+    def __init__(self, words: list[bytes], times: np.ndarray):
+        sizes = np.fromiter(map(len, words), "int64", len(words)) + 1
+        letters = np.frombuffer(b" ".join([*words, b""]), dtype="uint8").astype("uint64")
         self.starts = np.cumsum(sizes) - sizes
-        self.word = np.repeat(np.arange(len(words)), sizes)
-        within = np.arange(len(letters)) - self.starts[self.word]
-        group = groups[self.word].astype("uint64") + np.uint64(1)
+        word = np.repeat(np.arange(len(words)), sizes)
+        within = np.arange(len(letters)) - self.starts[word]
         before = np.zeros(len(letters), dtype="uint64")
         last = []
         for back in range(1, 5):  # the last letters of the word, up to four
@@ -64,101 +98,114 @@ class Spelling:
             last.append(before.copy())
         powers = np.cumprod(np.full(int(sizes.max(initial=1)), 0x100000001B3, dtype="uint64"))
         sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((letters + np.uint64(1)) * powers[within])])
-        beginning = sums[:-1] - sums[self.starts][self.word]
-        contexts = [last[0] + (group << np.uint64(32)), last[2], last[3] + (group << np.uint64(32)), beginning, beginning + _mix(group, 7)]
-        reached = sums[1:] - sums[self.starts][self.word] + _mix(group, 7)
-        _, distinct, self.place = np.unique(reached, return_index=True, return_inverse=True)
-        self.bytes = letters[distinct]
-        self.contexts = [_mix(context[distinct], 101 + i) for i, context in enumerate(contexts)]
-
-    def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each of a byte's eight bits: its values, and the table slot of every context, by distinct beginning."""
-        for position in range(8):
-            node = (np.uint64(1) << np.uint64(position)) | (self.bytes >> np.uint64(8 - position))
-            slots = [(_mix(context + node, 13) >> np.uint64(64 - TABLE_BITS)).astype("int64") for context in self.contexts]
-            yield ((self.bytes >> np.uint64(7 - position)) & np.uint64(1)).astype("int64"), slots
-
-
-def add_counts(counts: np.ndarray, words: list[str], groups: np.ndarray, times: np.ndarray, frequent: np.ndarray) -> None:
-    """Add words that occur `times` to the bit counts (predictor, bit, slot)."""
-    spelled = Spelling(words, groups)
-    total = lambda weights: np.bincount(spelled.place, weights[spelled.word], len(spelled.bytes)).astype("float32")
-    weight, of_frequent = total(times), total(times * frequent)
-    known = of_frequent > 0
-    for bit, slots in spelled.bits():
-        for i, slot in enumerate(slots):
-            at, own, value = (slot[known], of_frequent[known], bit[known]) if i >= 3 else (slot, weight, bit)
-            np.add.at(counts[i].reshape(-1), value * (1 << TABLE_BITS) + at, own)
-
-
-def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log odds of a one; 0 for a context without counts."""
-    return np.log((ones + 0.25) / (zeros + 0.25))
+        _, distinct, self.place = np.unique(sums[1:] - sums[self.starts][word], return_index=True, return_inverse=True)
+        self.letters = letters[distinct].astype("uint8")
+        self.uses = self._add_up(self.place, times[word], len(distinct))
+        self.beginning = _mix((sums[:-1] - sums[self.starts][word])[distinct], 104)
+
+        self.at, shared = [], []
+        for salt, letters_before in enumerate([last[0], last[2], last[3]], 101):
+            context = _mix(letters_before[distinct], salt)
+            _, first, at = np.unique(context + self.letters, return_index=True, return_inverse=True)
+            self.at.append(at + sum(len(part[0]) for part in shared))
+            shared.append((context[first], self.letters[first], self._add_up(at, self.uses, len(first))))
+        edges = [words.index(edge(words)) for edge in (min, max)]
+        of_edges = np.concatenate([self.place[self.starts[i] : self.starts[i] + sizes[i]] for i in edges])
+        self.open = np.flatnonzero(np.isin(self.beginning, self.beginning[of_edges]))
+        shared.append((self.beginning[self.open], self.letters[self.open], self.uses[self.open]))
+        self.context, self.letter, self.times = map(np.concatenate, zip(*shared, strict=True))
+
+    @staticmethod
+    def _add_up(place: np.ndarray, times: np.ndarray, size: int) -> np.ndarray:
+        return np.stack([np.bincount(place, own, size) for own in times.T], axis=1)
+
+    def predict(self, totals: np.ndarray) -> None:
+        """Take the node totals of the shared contexts over all ranges."""
+        self.shared = totals
+        self.own = node_totals(self.beginning, self.letters, self.uses)
+        self.own[self.open] = totals[len(totals) - len(self.open) :]
+
+    def odds(self, rows: np.ndarray, group: int, without: int = 0) -> list[np.ndarray]:
+        """Each predictor's log odds (row, bit) of the bytes that some beginnings end in."""
+        one, three, four = (self.shared[at[rows]] for at in self.at)
+        own = self.own[rows]
+        return [_odds(totals, without) for totals in (one[..., group], three.sum(axis=2), four[..., group], own.sum(axis=2), own[..., group])]
+
+    def signs(self, rows: np.ndarray) -> np.ndarray:
+        """1 for each one and -1 for each zero of the bytes that some beginnings end in."""
+        return np.unpackbits(self.letters[rows][:, None], axis=1).astype("float32") * 2 - 1
+
+    def learned(self, groups: int) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """Odds, signs and uses of all training bits, each predicted as if the counts lacked it."""
+        for group in range(groups):
+            used = np.flatnonzero(self.uses[:, group])
+            for start in range(0, len(used), BATCH):
+                rows = used[start : start + BATCH]
+                odds = [odd.reshape(-1) for odd in self.odds(rows, group, without=1)]
+                yield odds, self.signs(rows).reshape(-1), np.repeat(self.uses[rows, group], 8)
 
 
 class Mixer:
     """Combines the predictors' log odds with weights that a gate selects, and corrects the result."""
 
+    GATES = 1 << PREDICTORS
+    # What is assumed before any text is seen: weights, and how much they count.
+    FIRST, TRUST = np.array([0.3] * PREDICTORS + [0.0]), 10.0
+    # The coding cost; by gate, its second derivatives and their product with its least point; ones and all bits by gate and rounded log odds.
+    SHAPES = [(1,), (GATES, PREDICTORS + 1, PREDICTORS + 2), (2, GATES, 25)]
+
     def __init__(self):
-        gates = 1 << PREDICTORS
-        self.weights = np.full((gates, PREDICTORS + 1), 0.3, dtype="float64")
-        self.weights[:, -1] = 0.0
-        self.squares = np.full_like(self.weights, 1e-2)
+        self.weights = np.tile(self.FIRST, (self.GATES, 1))
         centres = np.arange(-12, 13, dtype="float64")
         # How often a one followed a mixed prediction, by gate and rounded log odds.
-        self.ones = np.tile(30 / (1 + np.exp(-centres)), (gates, 1))
-        self.seen = np.full((gates, len(centres)), 30.0)
+        self.ones = np.tile(30 / (1 + np.exp(-centres)), (self.GATES, 1))
+        self.seen = np.full((self.GATES, len(centres)), 30.0)
 
-    def _inputs(self, odds: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        gate = sum((odd != 0).astype("int64") << i for i, odd in enumerate(odds))
-        return gate, np.stack([*odds, np.ones_like(odds[0])], axis=1)
-
-    def log_odds(self, odds: list[np.ndarray]) -> np.ndarray:
+    def mixed(self, odds: list[np.ndarray], sign: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gate, and the log odds of a one, from the odds of the bits that `sign` tells."""
         gate = sum((odd != 0).astype("int32") << i for i, odd in enumerate(odds))
         weights = self.weights.T.astype("float32")
         mixed = weights[-1][gate]
         for own, odd in zip(weights, odds, strict=False):
-            mixed += own[gate] * odd
-        mixed = np.clip(mixed, -12, 12)
+            mixed += own[gate] * odd * sign
+        return gate, np.clip(mixed, -12, 12)
+
+    def log_odds(self, odds: list[np.ndarray], sign: np.ndarray) -> np.ndarray:
+        gate, mixed = self.mixed(odds, sign)
         nearest = np.rint(mixed)
         corrections = np.log(self.ones / (self.seen - self.ones)).astype("float32")
         corrected = corrections.reshape(-1)[gate * corrections.shape[1] + nearest.astype("int32") + 12]
         return mixed + (corrected - nearest) / 2
 
-    def learn(self, odds: list[np.ndarray], bit: np.ndarray) -> None:
-        """One online step: gradients of the coding cost, scaled by their past size."""
-        gate, inputs = self._inputs(odds)
-        mixed = np.clip(np.einsum("ij,ij->i", self.weights[gate], inputs), -12, 12)
-        slope = np.zeros_like(self.weights)
-        np.add.at(slope, gate, (bit - 1 / (1 + np.exp(-mixed)))[:, None] * inputs)
-        self.squares += slope**2
-        self.weights += 0.05 * slope / np.sqrt(self.squares)
-        np.add.at(self.ones, (gate, np.rint(mixed).astype("int64") + 12), bit * 0.999)
-        np.add.at(self.seen, (gate, np.rint(mixed).astype("int64") + 12), 1.0)
-
-
-def fit_mixer(counts: np.ndarray, words: list[str], groups: np.ndarray) -> Mixer:
-    """Weights from one pass over training words, each predicted as if the counts lacked it."""
-    mixer = Mixer()
-    for start in range(0, len(words), 250):
-        spelled = Spelling(words[start : start + 250], groups[start : start + 250])
-        for bits, slots in spelled.bits():
-            odds, bit = [], bits[spelled.place]
-            for i, slot in enumerate(slot[spelled.place] for slot in slots):
-                zeros, ones = counts[i, 0, slot], counts[i, 1, slot]
-                odds.append(_stretch(np.maximum(zeros - (bit == 0), 0), np.maximum(ones - (bit == 1), 0)))
-            mixer.learn(odds, bit)
-    return mixer
-
-
-def word_scores(tables: np.ndarray, mixer: Mixer, words: list[str], group: int) -> np.ndarray:
-    """log10 probability of each word, its end included, in a text of the group."""
-    spelled = Spelling(words, np.full(len(words), group))
-    cost = np.zeros(len(spelled.bytes))
-    for bit, slots in spelled.bits():
-        odds = mixer.log_odds([tables[i][slot].astype("float32") for i, slot in enumerate(slots)])
-        cost -= np.log(1 + np.exp(np.where(bit == 1, -odds, odds)))
-    return np.add.reduceat(cost[spelled.place], spelled.starts) / np.log(10) if len(words) else cost
+    def measure(self, words: WordRange, groups: int) -> np.ndarray:
+        """What the range's training words say about the weights; sums over ranges, flat as in `SHAPES`."""
+        cost, curves, outcomes = (np.zeros(shape) for shape in self.SHAPES)
+        cells = self.seen.shape[1]
+        for odds, sign, uses in words.learned(groups):
+            gate, mixed = self.mixed(odds, sign)
+            cell = gate * cells + np.rint(mixed).astype("int64") + 12
+            outcomes += np.stack([np.bincount(cell, own, self.seen.size) for own in (uses * (sign > 0), uses)]).reshape(outcomes.shape)
+            miss = 1 / (1 + np.exp(mixed * sign))
+            cost -= uses @ np.log1p(-miss)
+            order = np.argsort(gate.astype("uint8"), kind="stable")
+            inputs, pull, bend = np.stack([*odds, sign], axis=1)[order], (uses * miss)[order], (uses * miss * (1 - miss))[order].astype("float32")
+            ends = np.cumsum(np.bincount(gate, minlength=self.GATES))
+            for i in np.unique(gate):
+                at = slice(ends[i - 1] if i else 0, ends[i])
+                second = inputs[at].T @ (inputs[at] * bend[at, None])
+                curves[i] += np.column_stack([second, second @ self.weights[i] + pull[at] @ inputs[at]])
+        return np.concatenate([cost.reshape(-1), curves.reshape(-1), outcomes.reshape(-1)])
+
+
+def word_scores(words: WordRange, mixer: Mixer, groups: int) -> np.ndarray:
+    """(word, group): log10 probability of each word, its end included, in a text of the group."""
+    cost = np.zeros((len(words.letters), groups))
+    for start in range(0, len(cost), BATCH):
+        rows = np.arange(start, min(start + BATCH, len(cost)))
+        sign = words.signs(rows)
+        for group in range(groups):
+            cost[rows, group] = -np.log1p(np.exp(-sign * mixer.log_odds(words.odds(rows, group), sign))).sum(axis=1)
+    return np.add.reduceat(cost[words.place], words.starts) / np.log(10)
 
 
 def _tokens(text: str) -> list[str]:
@@ -193,32 +240,92 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
     return counted.groupBy("token").agg(F.array(*by_group).alias("counts"))
 
 
-def learn_counts(vocabulary: DataFrame, least_frequent: int, words: int) -> np.ndarray:
-    """Bit counts of all words, summed over tasks chunk by chunk; their size doesn't depend on the corpus."""
+class Ranges:
+    """The vocabulary (token, counts), dealt over ranges of the alphabet, with the counts that these share."""
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((PREDICTORS, 2, 1 << TABLE_BITS), dtype="float32")
-        for batch in batches:
-            times = np.stack(batch["counts"].to_list())
-            for start in range(0, len(batch), BATCH_WORDS):
-                own, tokens = times[start : start + BATCH_WORDS], batch["token"].to_numpy()[start : start + BATCH_WORDS]
-                word, group = np.nonzero(own)
-                if len(word):
-                    add_counts(counts, tokens[word].tolist(), group, own[word, group], own.sum(axis=1)[word] >= least_frequent)
-        for i, chunk in enumerate(counts.reshape(-1, 1 << CHUNK_BITS)):
-            if chunk.any():
-                yield pd.DataFrame({"chunk": [i], "counts": [chunk.tobytes()]})
-
-    def total(chunks: pd.DataFrame) -> pd.DataFrame:
-        summed = sum(np.frombuffer(part, dtype="float32") for part in chunks["counts"])
-        return pd.DataFrame({"chunk": chunks["chunk"][:1], "counts": [summed.astype("float32").tobytes()]})
-
-    parts = vocabulary.where("counts is not null").repartition(max(2, -(-words // 700_000))).sortWithinPartitions("token")
-    summed = parts.mapInPandas(learn, "chunk int, counts binary").groupBy("chunk").applyInPandas(total, "chunk int, counts binary")
-    counts = np.zeros((PREDICTORS * 2 << (TABLE_BITS - CHUNK_BITS), 1 << CHUNK_BITS), dtype="float32")
-    for row in summed.toLocalIterator():
-        counts[row["chunk"]] = np.frombuffer(row["counts"], dtype="float32")
-    return counts.reshape(PREDICTORS, 2, 1 << TABLE_BITS)
+    def __init__(self, vocabulary: DataFrame, groups: int):
+        self.groups = groups
+        size = vocabulary.agg(F.coalesce(F.sum(F.octet_length("token") + 1), F.lit(0))).first()[0]
+        ranges = max(8, -(-size // RANGE_BYTES))
+
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            words, times = [], []
+            for batch in batches:
+                words += [token.encode() for token in batch["token"]]
+                times += [np.stack(batch["counts"].to_list()).astype("int64")] if len(batch) else []
+            if words:
+                yield pd.DataFrame({"range": [TaskContext.get().partitionId()], "words": [b"\n".join(words)], "times": [np.concatenate(times).tobytes()]})
+
+        def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for number, words, times in zip(batch["range"], batch["words"], batch["times"], strict=True):
+                    own = _unpack(words, times, groups)
+                    order, ends = _shares(own, ranges)
+                    parts = {name: [part.tobytes() for part in np.split(getattr(own, name)[order], ends)] for name in ("context", "letter", "times")}
+                    yield pd.DataFrame({"share": np.arange(ranges), "range": number, **parts})
+
+        def answer(asked: pd.DataFrame) -> pd.DataFrame:
+            context, letter, times = (np.frombuffer(b"".join(asked[name]), kind) for name, kind in [("context", "uint64"), ("letter", "uint8"), ("times", "float64")])
+            totals = node_totals(context, letter, times.reshape(-1, groups))
+            ends = np.cumsum([len(letters) for letters in asked["letter"]])[:-1]
+            return asked[["share", "range"]].assign(totals=[part.tobytes() for part in np.split(totals, ends)])
+
+        dealt = vocabulary.repartitionByRange(ranges, "token")
+        self.words = keep(dealt.mapInPandas(pack, "range int, words binary, times binary"), "word-ranges")
+        asked = self.words.mapInPandas(ask, "share int, range int, context binary, letter binary, times binary")
+        self.totals = keep(asked.groupBy("share").applyInPandas(answer, "share int, range int, totals binary"), "context-totals")
+        self.shares = ranges
+
+    def apply(self, use: Callable[[list[bytes], np.ndarray, WordRange], pd.DataFrame], schema: str) -> DataFrame:
+        """What `use` gives for the words of each range, their uses by group, and their contexts."""
+        groups, shares = self.groups, self.shares
+
+        def with_totals(words: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            own = _unpack(words["words"][0], words["times"][0], groups)
+            totals = np.empty((len(own.context), 9, groups))
+            order, _ = _shares(own, shares)
+            totals[order] = np.frombuffer(b"".join(answers.sort_values("share")["totals"])).reshape(-1, 9, groups)
+            own.predict(totals)
+            return use(words["words"][0].split(b"\n"), np.frombuffer(words["times"][0], "int64").reshape(-1, groups), own)
+
+        return self.words.groupBy("range").cogroup(self.totals.groupBy("range")).applyInPandas(with_totals, schema)
+
+    def total(self, measure: Callable[[WordRange], np.ndarray]) -> np.ndarray | float:
+        """The sum over all ranges of a small array, flat; 0 without words."""
+        parts = self.apply(lambda words, times, own: pd.DataFrame({"part": [measure(own).tobytes()]}), "part binary")
+        return sum((np.frombuffer(row["part"]) for row in parts.collect()), 0.0)
+
+
+def _unpack(words: bytes, times: bytes, groups: int) -> WordRange:
+    return WordRange(words.split(b"\n"), np.frombuffer(times, "int64").reshape(-1, groups))
+
+
+def _shares(words: WordRange, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the range's shared contexts that deals them over shares, and where each share but the last ends."""
+    share = (words.context % np.uint64(shares)).astype("int64")
+    order = np.argsort(share, kind="stable")
+    return order, np.searchsorted(share[order], np.arange(1, shares))
+
+
+def fit_mixer(total: Callable[[Callable[[WordRange], np.ndarray]], np.ndarray | float], groups: int) -> Mixer:
+    """Weights and corrections from all training words; `total` adds up a measure of every range."""
+    mixer = Mixer()
+    before, least = mixer.weights, np.inf
+    ends = np.cumsum([np.prod(shape) for shape in Mixer.SHAPES])
+    for step in range(MOST_STEPS):
+        found = total(lambda own: mixer.measure(own, groups)) + np.zeros(ends[-1])
+        cost, curves, (ones, seen) = (part.reshape(shape) for part, shape in zip(np.split(found, ends[:-1]), Mixer.SHAPES, strict=True))
+        if cost[0] > least * (1 + 1e-3) and step + 1 < MOST_STEPS:  # a step too far
+            mixer.weights = (mixer.weights + before) / 2
+            continue
+        bend = curves[..., :-1] + Mixer.TRUST * np.eye(PREDICTORS + 1)
+        better = np.linalg.solve(bend, curves[..., -1:] + Mixer.TRUST * Mixer.FIRST[:, None])[..., 0]
+        gain = np.einsum("gi,gij,gj", better - mixer.weights, bend, better - mixer.weights) / 2
+        if gain <= LEAST_GAIN * cost[0] or step + 1 == MOST_STEPS:
+            break
+        before, least, mixer.weights = mixer.weights, cost[0], better
+    mixer.ones, mixer.seen = mixer.ones + ones * 0.999, mixer.seen + seen
+    return mixer
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
@@ -229,7 +336,6 @@ def text_scores(docs: DataFrame) -> DataFrame:
     an end mark only. Every row has a result of its own, repeated ids included.
     Without training documents each bit costs one bit.
     """
-    spark = docs.sparkSession
     names = docs.where("learn").groupBy("group").count().orderBy(F.desc("count"), "group").limit(MOST_GROUPS).collect()
     groups = max(1, len(names))
     number = F.lit(groups - 1)
@@ -241,28 +347,15 @@ def text_scores(docs: DataFrame) -> DataFrame:
 
     vocabulary = keep(count_words(docs, groups), "word-counts")
     times = F.aggregate("counts", F.lit(0).cast("long"), lambda total, part: total + part)
-    words, known, trained = vocabulary.select(times.alias("n")).agg(F.count("n"), F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = vocabulary.select(times.alias("n")).where("n > 0").orderBy(F.desc("n")).limit(FREQUENT_WORDS).agg(F.min("n")).first()[0]
-    counts = learn_counts(vocabulary, max(2, frequent or 0), words)
-    sample = docs.where("learn").select("group", F.explode(F.split(F.lower("text"), r"\s+")).alias("token")).where("token <> ''")
-    sample = sample.limit(MIXING_WORDS).toPandas()
-    mixer = fit_mixer(counts, sample["token"].tolist(), sample["group"].to_numpy("int64"))
-    tables = _stretch(counts[:, 0], counts[:, 1]).astype("float16")
-    del counts
-    model = spark.sparkContext.broadcast((tables, mixer))  # of a fixed size
-
-    @F.pandas_udf("array<double>")
-    def spell(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for tokens in batches:
-            for_groups = []
-            for group in range(groups):
-                parts = [word_scores(*model.value, tokens[i : i + BATCH_WORDS].tolist(), group) for i in range(0, len(tokens), BATCH_WORDS)]
-                for_groups.append(np.concatenate([np.empty(0), *parts]))
-            yield pd.Series(list(np.stack(for_groups, axis=1)))
-
-    base = F.log10((times + 1) / F.lit(float(trained + known + 1)))
-    in_order = vocabulary.sortWithinPartitions("token")  # words that begin alike meet in one batch
-    scored = keep(in_order.select("token", times.alias("times"), base.alias("base"), spell("token").alias("scores")), "word-scores")
+    known, trained = vocabulary.select(times.alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    ranges = Ranges(vocabulary, groups)
+    mixer = fit_mixer(ranges.total, groups)
+
+    def score(words: list[bytes], times: np.ndarray, own: WordRange) -> pd.DataFrame:
+        return pd.DataFrame({"token": [word.decode() for word in words], "times": times.sum(axis=1), "scores": list(word_scores(own, mixer, groups))})
+
+    base = F.log10((F.col("times") + 1) / F.lit(float(trained + known + 1)))
+    scored = keep(ranges.apply(score, "token string, times long, scores array<double>").withColumn("base", base), "word-scores")
     sums = _document_sums(docs, scored, groups)
     by_group = F.zip_with("scores", F.array(*map(F.lit, prior.tolist())), lambda score, share: score + share)
     likeliest = F.array_max("by_group")

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -162,11 +163,29 @@ def test_mixing_keeps_odd_rows(spark):
         assert {row["doc_id"] for row in mixed.collect()} == {row[0] for row in rows}
 
 
+def spelled_alone(words, times):
+    """The mixer and word scores of one group, with all words in one range."""
+    own = context_mixing.WordRange([word.encode() for word in words], np.array(times)[:, None])
+    own.predict(context_mixing.node_totals(own.context, own.letter, own.times))
+    mixer = context_mixing.fit_mixer(lambda measure: measure(own).reshape(-1), 1)
+    return mixer, context_mixing.word_scores(own, mixer, 1)[:, 0]
+
+
 def test_word_probabilities_add_up_to_less_than_one():
     words = [a + b for a in "abcdefgh" for b in ["", *"abcdefgh"]]
-    counts = np.zeros((context_mixing.PREDICTORS, 2, 1 << context_mixing.TABLE_BITS), dtype="float32")
-    context_mixing.add_counts(counts, words[:20], np.zeros(20, int), np.arange(1, 21), np.ones(20, bool))
-    mixer = context_mixing.fit_mixer(counts, words[:20] * 50, np.zeros(1000, int))
-    scores = context_mixing.word_scores(context_mixing._stretch(counts[:, 0], counts[:, 1]), mixer, words, 0)
+    _, scores = spelled_alone(words, [*range(1, 21), *[0] * (len(words) - 20)])
     assert 0.3 < (10**scores).sum() <= 1.0
     assert scores[:20].mean() > scores[20:].mean()
+
+
+def test_every_training_word_teaches_its_whole_beginning(spark):
+    draw = random.Random(3)
+    words = sorted({"".join(draw.choices("abcdefgh", k=draw.randint(5, 9))) for _ in range(600)})
+    times = [[0, 1, 0, 9][i % 4] for i in range(len(words))]
+    _, alone = spelled_alone(words, times)
+    assert alone[1::4].mean() > alone[::2].mean() + 0.3  # seen once, against never
+    # Words dealt over ranges of the alphabet have the counts of all ranges.
+    ranges = context_mixing.Ranges(spark.createDataFrame([(word, [n]) for word, n in zip(words, times, strict=True)], "token string, counts array<long>"), 1)
+    assert ranges.words.count() > 2
+    totals = lambda names, _, own: pd.DataFrame({"token": [name.decode() for name in names], "n": own.own[own.place[own.starts], 0, 0]})
+    assert {row["n"] for row in ranges.apply(totals, "token string, n double").collect()} == {sum(times)}
