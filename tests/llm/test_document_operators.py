@@ -189,3 +189,9 @@ def test_every_training_word_teaches_its_whole_beginning(spark):
     assert ranges.words.count() > 2
     totals = lambda names, _, own: pd.DataFrame({"token": [name.decode() for name in names], "n": own.own[own.place[own.starts], 0, 0]})
     assert {row["n"] for row in ranges.apply(totals, "token string, n double").collect()} == {sum(times)}
+
+
+def test_mixing_weights_see_every_training_word():
+    words, times = ["", "at", "be", "cat"], [70_000, 50_000, 3, 1]
+    mixer, _ = spelled_alone(words, times)
+    assert (mixer.seen - 30).sum() == sum(8 * (len(word) + 1) * n for word, n in zip(words, times, strict=True))
