@@ -4,7 +4,8 @@ Start tags that occur equally often on every page of a group have the same
 occurrence vector and form an equivalence class. The class of tags found once a
 page is the group's template; the others repeat inside its slots. The slot with
 the articles is chosen once for the group, so a short article is found as
-surely as a long one.
+surely as a long one. Without an article or main element, the text is all that
+doesn't lie in menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -109,17 +110,17 @@ def template_of(pages: list[Page]) -> set[tuple[str, ...]]:
 
 
 def article_slot(pages: list[Page], template: set[tuple[str, ...]]) -> tuple[str, ...] | None:
-    """The innermost container of the template that holds most of the group's text, without what lies beside it."""
+    """The article or main element of the template that holds most of the group's text, without what lies beside it.
+
+    None without such elements: no other container is sure to hold the whole article.
+    """
     text: Counter[tuple[str, ...]] = Counter()
     for page in pages:
         for around, aside, block in page.blocks:
             if not aside:
                 text.update(dict.fromkeys({page.containers[i] for i in around} & template, len(block)))
     named = {signature: size for signature, size in text.items() if signature[-1].split()[0] in _TEXT_HOLDERS}
-    if named or not text:
-        return max(named, key=lambda signature: (named[signature], -len(signature), signature), default=None)
-    most = max(text.values())
-    return max((signature for signature, size in text.items() if 2 * size > most), key=lambda signature: (len(signature), text[signature], signature))
+    return max(named, key=lambda signature: (named[signature], -len(signature), signature), default=None)
 
 
 def article_text(page: Page, slot: tuple[str, ...] | None) -> str:

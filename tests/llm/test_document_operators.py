@@ -136,6 +136,15 @@ def test_articles_without_the_page_around_them():
     assert page_text.extract_group([page("a < b"), page("c  d"), "", "<p>bare &lt;"]) == ["T & t\n\na < b more", "T & t\n\nc d more", "", "bare <"]
 
 
+def test_articles_that_span_containers_stay_whole():
+    page = lambda i: (
+        f"<body><nav>Menu</nav><div id=content><p>{f'start {i} ' * 4}</p><div id=body><p>{f'middle {i} ' * 9}</p></div>"
+        f"<table><tr><td>{f'cell {i} ' * 30}</table><p>end {i}</div><div class=ads>Buy</div></body>"
+    )
+    for i, text in enumerate(page_text.extract_group([page(i) for i in range(3)])):
+        assert text.split("\n\n") == [" ".join([f"{word} {i}"] * n) for word, n in [("start", 4), ("middle", 9), ("cell", 30), ("end", 1)]]
+
+
 def test_quality_rules_tell_held_out_documents(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefgh", k=draw.randint(2, 8)))
