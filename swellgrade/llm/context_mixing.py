@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from swellgrade.sources.sinks import keep
 
 PREDICTORS = 5
-# Language groups told apart; documents of further groups share the last one.
+# Language groups with contexts of their own; all further ones share one more.
 MOST_GROUPS = 5
 # The most frequent words: tasks look them up without a join.
 FREQUENT_WORDS = 60_000
@@ -328,6 +328,18 @@ def fit_mixer(total: Callable[[Callable[[WordRange], np.ndarray]], np.ndarray |
     return mixer
 
 
+def language_groups(docs: DataFrame) -> tuple[Column, list[int]]:
+    """The number of a row's language group, and the groups' sizes in `docs`: the largest ones, then one of all others."""
+    counted = docs.groupBy("group").count()
+    largest = counted.orderBy(F.desc("count"), "group").limit(MOST_GROUPS).collect()
+    sizes = [row["count"] for row in largest]
+    others = (counted.agg(F.sum("count")).first()[0] or 0) - sum(sizes) if len(sizes) == MOST_GROUPS else 0
+    number = F.lit(len(sizes))
+    for i, row in enumerate(largest):
+        number = F.when(F.col("group").eqNullSafe(F.lit(row["group"])), i).otherwise(number)
+    return number, [*sizes, others] if others else sizes or [1]
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Scores of all documents (doc_id, text, learn, group); the model learns from those with `learn`.
 
@@ -336,14 +348,10 @@ def text_scores(docs: DataFrame) -> DataFrame:
     an end mark only. Every row has a result of its own, repeated ids included.
     Without training documents each bit costs one bit.
     """
-    names = docs.where("learn").groupBy("group").count().orderBy(F.desc("count"), "group").limit(MOST_GROUPS).collect()
-    groups = max(1, len(names))
-    number = F.lit(groups - 1)
-    for i, row in enumerate(names):
-        number = F.when(F.col("group").eqNullSafe(F.lit(row["group"])), i).otherwise(number)
+    number, sizes = language_groups(docs.where("learn"))
+    groups = len(sizes)
     docs = docs.select("doc_id", "learn", F.coalesce("text", F.lit("")).alias("text"), F.when(F.col("learn"), number).cast("int").alias("group"))
-    prior = np.array([row["count"] for row in names] or [1.0])
-    prior = np.log10(prior / prior.sum())
+    prior = np.log10(np.array(sizes) / sum(sizes))
 
     vocabulary = keep(count_words(docs, groups), "word-counts")
     times = F.aggregate("counts", F.lit(0).cast("long"), lambda total, part: total + part)

@@ -204,3 +204,12 @@ def test_mixing_weights_see_every_training_word():
     words, times = ["", "at", "be", "cat"], [70_000, 50_000, 3, 1]
     mixer, _ = spelled_alone(words, times)
     assert (mixer.seen - 30).sum() == sum(8 * (len(word) + 1) * n for word, n in zip(words, times, strict=True))
+
+
+def test_rare_languages_share_a_group_of_their_own(spark):
+    names = ["en"] * 4 + ["fr", "de", "es", None] * 2 + ["fi", "is"]
+    docs = spark.createDataFrame([(name,) for name in names], "group string")
+    number, sizes = context_mixing.language_groups(docs)
+    found = {row["group"]: row["number"] for row in docs.select("group", number.alias("number")).collect()}
+    assert sizes == [4, 2, 2, 2, 2, 2]
+    assert found["fi"] == found["is"] == 5 and sorted(found[name] for name in ("en", "fr", "de", "es", None)) == [0, 1, 2, 3, 4]
