@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ MOST_GROUPS = 5
 # The most frequent words: tasks look them up without a join.
 FREQUENT_WORDS = 60_000
 # Bytes of distinct words in one range of the alphabet, about.
-RANGE_BYTES = 800_000
+RANGE_BYTES = 300_000
 # Distinct beginnings that are scored at a time.
-BATCH = 20_000
+BATCH = 10_000
 # The mixing weights are fitted until a step would save less than this share of the coding cost.
 MOST_STEPS, LEAST_GAIN = 12, 1e-3
 END = ""  # the end mark is an empty word
@@ -268,7 +269,7 @@ class Ranges:
             context, letter, times = (np.frombuffer(b"".join(asked[name]), kind) for name, kind in [("context", "uint64"), ("letter", "uint8"), ("times", "float64")])
             totals = node_totals(context, letter, times.reshape(-1, groups))
             ends = np.cumsum([len(letters) for letters in asked["letter"]])[:-1]
-            return asked[["share", "range"]].assign(totals=[part.tobytes() for part in np.split(totals, ends)])
+            return asked[["share", "range"]].assign(totals=[pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(totals, ends)])
 
         dealt = vocabulary.repartitionByRange(ranges, "token")
         self.words = keep(dealt.mapInPandas(pack, "range int, words binary, times binary"), "word-ranges")
@@ -283,8 +284,11 @@ class Ranges:
         def with_totals(words: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
             own = _unpack(words["words"][0], words["times"][0], groups)
             totals = np.empty((len(own.context), 9, groups))
-            order, _ = _shares(own, shares)
-            totals[order] = np.frombuffer(b"".join(answers.sort_values("share")["totals"])).reshape(-1, 9, groups)
+            order, ends = _shares(own, shares)
+            parts = np.split(order, ends)
+            for i, packed in zip(answers["share"], answers["totals"], strict=True):
+                size = len(parts[i]) * 9 * groups * 8
+                totals[parts[i]] = np.frombuffer(pa.decompress(packed, size, "zstd")).reshape(-1, 9, groups)
             own.predict(totals)
             return use(words["words"][0].split(b"\n"), np.frombuffer(words["times"][0], "int64").reshape(-1, groups), own)
 
