@@ -53,8 +53,10 @@ def annotate_outcomes(responses: DataFrame) -> DataFrame:
 
     Only status-200 bodies are parsed; other statuses are decided first. The
     JSON parser stops after the first value, so a body is parsed as the first
-    of two array elements: text after its value breaks that array.
+    of two array elements: text after its value breaks that array. Of repeated
+    keys in an object, the last one counts; the session has to allow them.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, body = F.col("http_status"), F.col("body")
     framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]')))
     parsed = responses.withColumn("_framed", F.when(status == 200, framed))
@@ -91,8 +93,12 @@ def accepted_payloads(responses: DataFrame) -> DataFrame:
     the chosen series per variable, the cleaned hour list and the payload
     rejection reason (`reject_reason` NULL when the payload may give rows).
     """
-    acc = annotate_outcomes(responses).filter(F.col("accepted"))
-    acc = acc.withColumn("fc", as_object(F.col("payload")["fcst"], FCST_KEYS))
+    return with_series(annotate_outcomes(responses).filter(F.col("accepted")))
+
+
+def with_series(annotated: DataFrame) -> DataFrame:
+    """The columns that `accepted_payloads` adds to annotated responses."""
+    acc = annotated.withColumn("fc", as_object(F.col("payload")["fcst"], FCST_KEYS))
     cols = {}
     for var, keys in SERIES_ALIASES.items():
         chosen = _first_present_sql("fc", keys, lambda k: f"fc.`{k}`")
@@ -110,7 +116,6 @@ def accepted_payloads(responses: DataFrame) -> DataFrame:
         "CASE WHEN fc IS NULL THEN 'fcst_not_object' WHEN NOT init_ok THEN 'bad_initstamp' "
         "WHEN NOT hours_ok THEN 'bad_hours' END"
     )
-    out = acc
     out = acc.withColumns({k: v for k, v in cols.items() if k not in ("hours_ok", "reject_reason")})
     out = out.withColumn("hours_ok", cols["hours_ok"])
     return out.withColumn("reject_reason", cols["reject_reason"])
@@ -180,9 +185,8 @@ def convert_units(cleaned: DataFrame) -> DataFrame:
 
 def with_model_names(payloads: DataFrame, models: DataFrame) -> DataFrame:
     """Adds `model`: a non-blank JSON-string name from the payload, else the
-    catalog name, else 'Model <id>'. The catalog is a fixed ten-row table,
-    so it is broadcast."""
-    cat = F.broadcast(models.select("model_id", "catalog_name").dropDuplicates(["model_id"]))
+    catalog name, else 'Model <id>'."""
+    cat = models.select("model_id", "catalog_name").dropDuplicates(["model_id"])
     joined = payloads.join(cat, "model_id", "left")
     name = F.expr(
         f"coalesce({first_named_string_sql('payload', MODEL_NAME_KEYS)}, catalog_name, "
@@ -232,6 +236,48 @@ def rejected_rows(responses: DataFrame) -> DataFrame:
     return whole.unionByName(cells)
 
 
+FORECAST, BAD_CELL, LOG = "forecast", "bad_cell", "log"
+LOG_COLUMNS = ["response_id", "spot_id", "model_id", "fetched_at", "outcome", "accepted"]
+
+
+def parsed_rows(responses: DataFrame, models: DataFrame) -> DataFrame:
+    """Forecast, fetch log and quarantine in one table, from one parse of each body.
+
+    `kind` tells them apart: one `log` row per response, with its outcome and
+    the reason if its payload is rejected whole; a `forecast` row per kept hour;
+    a `bad_cell` row per dropped hour. `forecast_part`, `log_part` and
+    `quarantine_part` give the tables that `parse_forecasts`,
+    `classify_responses` and `rejected_rows` return.
+    """
+    payloads = with_model_names(with_series(annotate_outcomes(responses)), models)
+    usable = F.col("accepted") & F.col("fc").isNotNull() & F.col("hours_ok")
+    # One slot for the response itself, then one for each of its hours.
+    slots = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.when(usable, F.col("hours")), F.array().cast("array<string>")))
+    rows = payloads.select("*", F.posexplode(slots).alias("_slot", "_hour")).withColumn("pos", F.col("_slot") - 1)
+    cells = {RAW[v]: F.expr(f"CASE WHEN pos >= 0 THEN get(`{v}`, pos) END") for v in VARIABLES}
+    rows = rows.withColumns({"hour_offset": F.expr("try_cast(try_cast(_hour AS DOUBLE) AS BIGINT)"), **cells})
+    secs = F.expr("try_add(base_epoch, try_multiply(hour_offset, 3600L))")
+    rows = convert_units(with_cleaned_cells(rows.withColumn("ts", ts_from_seconds(secs))))
+    is_log = F.col("pos") < 0
+    kind = F.when(is_log, LOG).when(F.col("bad"), BAD_CELL).when(F.col("init_ok"), FORECAST)
+    rows = rows.withColumns({"kind": kind, "reason": F.when(is_log & F.col("accepted"), F.col("reject_reason")).when(F.col("bad"), BAD_CELL)})
+    return rows.filter(F.col("kind").isNotNull()).select(*FORECAST_COLUMNS, "outcome", "accepted", "reason", "bad_values", "kind")
+
+
+def forecast_part(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("kind") == FORECAST).select(*FORECAST_COLUMNS)
+
+
+def log_part(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("kind") == LOG).select(*LOG_COLUMNS)
+
+
+def quarantine_part(parsed: DataFrame) -> DataFrame:
+    dropped = parsed.filter(F.col("kind").isin(LOG, BAD_CELL) & F.col("reason").isNotNull())
+    hour = F.col("kind") == BAD_CELL
+    return dropped.select("response_id", F.when(hour, F.col("pos")).alias("pos"), "reason", F.when(hour, F.col("bad_values")).alias("bad_values"))
+
+
 def payload_profile(responses: DataFrame) -> DataFrame:
     """Per accepted payload with an object fcst: hour count, chosen series
     lengths, a no-hours flag, and kept / rejected hour rows.

@@ -1,6 +1,6 @@
 """Table sources (declared schemas) and stored-table sinks."""
 
-from swellgrade.sources.sinks import read_stored, stored_path, write_stored, work_root
+from swellgrade.sources.sinks import remove_intermediates, stored_path, work_root
 from swellgrade.sources.tables import (
     SCHEMAS,
     read_models,
@@ -10,17 +10,18 @@ from swellgrade.sources.tables import (
     read_table,
     read_watches,
 )
+from swellgrade.sources.versions import StoredResults
 
 __all__ = [
     "SCHEMAS",
+    "StoredResults",
     "read_models",
     "read_profiles",
     "read_responses",
     "read_spots",
-    "read_stored",
     "read_table",
     "read_watches",
+    "remove_intermediates",
     "stored_path",
     "work_root",
-    "write_stored",
 ]

@@ -12,13 +12,15 @@ import hashlib
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _OWN_ROOT: dict[int, str] = {}
+# Folders of intermediate tables, by the application that made them.
+_MADE: dict[str, list[str]] = {}
 # Version of the stored tables and stream state. A change to what a job
 # stores bumps it, so a new release never resumes state written by an old one.
-STATE_VERSION = "v7"
+STATE_VERSION = "v8"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -28,7 +30,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         key = id(spark.sparkContext)
         if key not in _OWN_ROOT:
@@ -44,37 +46,18 @@ def stored_path(spark: SparkSession, job: str, source: str, table: str) -> str:
     return f"{work_root(spark)}/swellgrade/{STATE_VERSION}/{job}/{tag}/{table}"
 
 
-def files_version(spark: SparkSession, path: str) -> str:
-    """Names, sizes and times of the files that a path or pattern matches.
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The session's file system for `path`, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
-    It differs after a file was added, replaced or removed. Only file listings
-    are read, on the session's file system.
-    """
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [each for top in files.globStatus(pattern) or [] for each in (files.listStatus(top.getPath()) if top.isDirectory() else [top])]
-    return "|".join(sorted(f"{each.getPath()} {each.getLen()} {each.getModificationTime()}" for each in found))
-
-
-def rows_version(*tables: DataFrame) -> str:
-    """A value that differs when the rows of small tables do, whatever their order."""
-    parts = [df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(F.count("h"), F.sum("h")).first() for df in tables]
-    return "|".join(f"{rows} {total}" for rows, total in parts)
-
-
-def write_stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the stored table at `path` with `df` (never appends)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
 
-
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def listed_files(spark: SparkSession, pattern: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time of each file that a path or pattern matches, or that lies in a matched folder; hidden files aside."""
+    files, path = file_system(spark, pattern)
+    found = [each for top in files.globStatus(path) or [] for each in (files.listStatus(top.getPath()) if top.isDirectory() else [top])]
+    shown = [each for each in found if each.getPath().getName()[0] not in "._"]
+    return {str(each.getPath()): (each.getLen(), each.getModificationTime()) for each in shown}
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -82,6 +65,19 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/swellgrade/runs/{label}-{uuid.uuid4().hex}"
 
 
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that `keep` stored in this application; returns their number.
+
+    For the end of a job, when its results are written: DataFrames that were
+    built on these tables can't be read afterwards.
+    """
+    made = _MADE.pop(spark.sparkContext.applicationId, [])
+    for each in made:
+        files, path = file_system(spark, each)
+        files.delete(path, True)
+    return len(made)
+
+
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once to a folder of its own and return it read back.
 
@@ -89,10 +85,11 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     as parsed payloads) for each of its consumers; it also cuts lineage, so
     a lost executor replays from the stored table, not from the raw scan.
     No later call writes to the same folder, so the returned table stays
-    readable for as long as the shared folder is kept.
+    readable until `remove_intermediates`.
     """
     spark = df.sparkSession
     path = fresh_path(spark, label)
+    _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
