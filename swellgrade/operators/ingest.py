@@ -105,7 +105,10 @@ def with_series(annotated: DataFrame) -> DataFrame:
         cols[var] = F.expr(f"coalesce(try_variant_get({chosen}, '$', 'array<string>'), CAST(array() AS array<string>))")
     cols["precip_key"] = F.expr(_first_present_sql("fc", SERIES_ALIASES["precipitation_mm"], lambda k: f"'{k}'"))
     cols["temp_key"] = F.expr(_first_present_sql("fc", SERIES_ALIASES["temperature_c"], lambda k: f"'{k}'"))
-    cols["hours"] = F.expr("array_compact(try_variant_get(fc.hours, '$', 'array<string>'))")
+    given = "try_variant_get(fc.hours, '$', 'array<string>')"
+    cols["hours"] = F.expr(f"array_compact({given})")
+    # Where each hour stood before null hours were removed; nulls keep their place.
+    cols["hour_places"] = F.expr(f"transform({given}, (h, i) -> CASE WHEN h IS NOT NULL THEN i END)")
     init_text = "try_variant_get(fc.initstamp, '$', 'string')"
     cols["init_ok"] = F.expr(f"fc.initstamp IS NULL OR coalesce({is_decimal_sql(init_text)}, false)")
     cols["base_epoch"] = F.expr(
@@ -128,13 +131,18 @@ def resolve_series(responses: DataFrame) -> DataFrame:
     return p.select("response_id", *VARIABLES, "precip_key", "temp_key")
 
 
-def explode_series(payloads: DataFrame) -> DataFrame:
+def explode_series(payloads: DataFrame, realign: bool = False) -> DataFrame:
     """One row per remaining hour offset of each payload with numeric offsets,
     with the raw cell of every variable at the same position (NULL past a
-    short series). The base epoch plays no part here."""
+    short series). The base epoch plays no part here.
+
+    Null hours are removed before positions are paired, so they move later
+    values to an earlier hour. With `realign`, each hour takes the cell at the
+    `place` it had among the nulls.
+    """
     usable = payloads.filter(F.col("fc").isNotNull() & F.col("hours_ok"))
-    rows = usable.select("*", F.posexplode("hours").alias("pos", "_hour"))
-    cells = {RAW[v]: F.expr(f"get(`{v}`, pos)") for v in VARIABLES}
+    rows = usable.select("*", F.posexplode("hours").alias("pos", "_hour")).withColumn("place", F.expr("get(array_compact(hour_places), pos)"))
+    cells = {RAW[v]: F.expr(f"get(`{v}`, {'place' if realign else 'pos'})") for v in VARIABLES}
     return rows.withColumns(
         {"hour_offset": F.expr("try_cast(try_cast(_hour AS DOUBLE) AS BIGINT)"), **cells}
     ).drop("_hour")
@@ -158,6 +166,11 @@ def _cell_sql(raw: str) -> tuple[str, str]:
     return value, f"(NOT {missing} AND NOT {number})"
 
 
+def cell_value_sql(raw: str) -> str:
+    """The number in a raw cell as SQL; NULL if it is missing or no number."""
+    return _cell_sql(raw)[0]
+
+
 def with_cleaned_cells(hours: DataFrame) -> DataFrame:
     """Adds the seven doubles (wind and gust in knots), `bad_values` and `bad`."""
     cols = {}
@@ -200,23 +213,26 @@ def resolve_model_names(responses: DataFrame, models: DataFrame) -> DataFrame:
     return with_model_names(acc, models).select("response_id", "model_id", "model")
 
 
-def forecast_rows(payloads: DataFrame, models: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def forecast_rows(payloads: DataFrame, models: DataFrame, extra: tuple[str, ...] = (), realign: bool = False) -> DataFrame:
     """Typed forecast rows of usable payloads (see `parse_forecasts`);
     `extra` payload columns (such as request_pos) are kept."""
     named = with_model_names(payloads, models)
-    hours = with_valid_time(explode_series(named))
+    hours = with_valid_time(explode_series(named, realign))
     cleaned = with_cleaned_cells(hours).filter(~F.col("bad"))
     conv = convert_units(cleaned)
     return conv.select(*FORECAST_COLUMNS, *extra)
 
 
-def parse_forecasts(responses: DataFrame, models: DataFrame) -> DataFrame:
+def parse_forecasts(responses: DataFrame, models: DataFrame, realign: bool = False) -> DataFrame:
     """The typed forecast table: one row per kept (response, hour position).
 
+    `realign` keeps values at their own hour where null hours precede them
+    (see `explode_series`).
+
     Rows of all models are appended without merging; rows whose measures are
     all NULL stay; ts is NULL only when the valid time is not representable.
     """
-    return forecast_rows(accepted_payloads(responses), models)
+    return forecast_rows(accepted_payloads(responses), models, realign=realign)
 
 
 def rejected_rows(responses: DataFrame) -> DataFrame:
@@ -240,14 +256,15 @@ FORECAST, BAD_CELL, LOG = "forecast", "bad_cell", "log"
 LOG_COLUMNS = ["response_id", "spot_id", "model_id", "fetched_at", "outcome", "accepted"]
 
 
-def parsed_rows(responses: DataFrame, models: DataFrame) -> DataFrame:
+def parsed_rows(responses: DataFrame, models: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Forecast, fetch log and quarantine in one table, from one parse of each body.
 
     `kind` tells them apart: one `log` row per response, with its outcome and
     the reason if its payload is rejected whole; a `forecast` row per kept hour;
     a `bad_cell` row per dropped hour. `forecast_part`, `log_part` and
     `quarantine_part` give the tables that `parse_forecasts`,
-    `classify_responses` and `rejected_rows` return.
+    `classify_responses` and `rejected_rows` return. `extra` columns of the
+    responses are kept.
     """
     payloads = with_model_names(with_series(annotate_outcomes(responses)), models)
     usable = F.col("accepted") & F.col("fc").isNotNull() & F.col("hours_ok")
@@ -261,7 +278,7 @@ def parsed_rows(responses: DataFrame, models: DataFrame) -> DataFrame:
     is_log = F.col("pos") < 0
     kind = F.when(is_log, LOG).when(F.col("bad"), BAD_CELL).when(F.col("init_ok"), FORECAST)
     rows = rows.withColumns({"kind": kind, "reason": F.when(is_log & F.col("accepted"), F.col("reject_reason")).when(F.col("bad"), BAD_CELL)})
-    return rows.filter(F.col("kind").isNotNull()).select(*FORECAST_COLUMNS, "outcome", "accepted", "reason", "bad_values", "kind")
+    return rows.filter(F.col("kind").isNotNull()).select(*FORECAST_COLUMNS, "outcome", "accepted", "reason", "bad_values", "kind", *extra)
 
 
 def forecast_part(parsed: DataFrame) -> DataFrame:

@@ -110,8 +110,8 @@ def filter_conditions(forecast: DataFrame, ranges: dict[str, tuple[float, float]
 
 def passes(ranges: dict[str, tuple[float, float]] | None = None) -> Column:
     """Row test: all seven measures present and inside the given inclusive
-    ranges (library preset by default)."""
-    ranges = ranges or LIBRARY_PRESET
+    ranges. Variables without a range take that of the library preset."""
+    ranges = LIBRARY_PRESET | (ranges or {})
     cond = " AND ".join(
         in_range_sql(f"`{v}`", f"{float(ranges[v][0])!r}D", f"{float(ranges[v][1])!r}D") for v in VARIABLES
     )

@@ -18,7 +18,7 @@ from swellgrade.operators import registry as reg
 from swellgrade.operators.resample import FETCH
 from swellgrade.operators import scoring
 from swellgrade.plans.watches import Landed, with_zone
-from swellgrade.sources.tables import read_table
+from swellgrade.sources.tables import once, read_table
 
 OUTCOMES = (ACCEPTED, HTTP_ERROR, ERROR, NO_DATA)
 
@@ -49,7 +49,7 @@ def validate_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_responses(spark: SparkSession, base: str) -> DataFrame:
-    return ing.classify_responses(Landed(spark, base).responses)
+    return once(ing.classify_responses(Landed(spark, base).responses_raw))
 
 
 def resolve_series(spark: SparkSession, base: str) -> DataFrame:
@@ -81,13 +81,13 @@ def parse_forecasts(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_model_names(spark: SparkSession, base: str) -> DataFrame:
     landed = Landed(spark, base)
-    return ing.resolve_model_names(landed.responses, landed.models)
+    return once(ing.resolve_model_names(landed.responses_raw, landed.models))
 
 
 def resolve_spot_names(spark: SparkSession, base: str) -> DataFrame:
     landed = Landed(spark, base)
-    resp = landed.responses
-    return reg.resolve_spot_names(resp, ing.annotate_outcomes(resp), landed.spots)
+    resp = landed.responses_raw
+    return reg.resolve_spot_names(resp, ing.annotate_outcomes(resp), landed.spots)  # copies change no minimum
 
 
 def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -121,7 +121,7 @@ def latest_snapshot(spark: SparkSession, base: str, as_of: str | None = None) ->
 
 def fetch_report(spark: SparkSession, base: str) -> DataFrame:
     """Per fetch: requests by outcome and the first accepted model."""
-    c = ing.annotate_outcomes(Landed(spark, base).responses)
+    c = once(ing.annotate_outcomes(Landed(spark, base).responses_raw).select(*FETCH, "request_pos", "response_id", "model_id", "outcome", "accepted"))
     first = F.min(F.when(F.col("accepted"), F.struct("request_pos", "response_id", "model_id")))
     agg = c.groupBy(*FETCH).agg(
         F.count(F.lit(1)).cast("int").alias("requested"),
@@ -141,24 +141,22 @@ def forecast_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per fetch with an accepted response: payloads, rows, valid-time range
     and rows passing the default filter."""
     landed = Landed(spark, base)
-    resp = landed.responses
-    acc = ing.classify_responses(resp).filter(F.col("accepted"))
-    payloads = acc.groupBy(*FETCH).agg(F.count(F.lit(1)).cast("int").alias("payloads"))
-    rows = landed.forecast().groupBy(*FETCH).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_if(scoring.passes()).alias("passing"),
-    )
-    j = payloads.join(rows, FETCH, "left")
-    return j.select(
-        *FETCH,
-        "payloads",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        "first_ts",
-        "last_ts",
-        F.coalesce("passing", F.lit(0)).cast("bigint").alias("passing"),
+    # Summed up per landed copy first, so that only one short row of each is moved.
+    copies = landed.responses_raw.withColumn("copy", F.monotonically_increasing_id())
+    parsed = ing.parsed_rows(copies, landed.models, extra=("copy",))
+    is_row = F.col("kind") == ing.FORECAST
+    per_copy = parsed.groupBy(*FETCH, "response_id", "copy").agg(
+        F.count_if((F.col("kind") == ing.LOG) & F.col("accepted")).alias("payloads"),
+        F.count_if(is_row).alias("rows"),
+        F.min(F.when(is_row, F.col("ts"))).alias("first_ts"),
+        F.max(F.when(is_row, F.col("ts"))).alias("last_ts"),
+        F.count_if(is_row & scoring.passes()).alias("passing"),
     )
+    summary = once(per_copy).groupBy(*FETCH).agg(
+        F.sum("payloads").cast("int").alias("payloads"), F.sum("rows").alias("rows"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("passing").alias("passing"),
+    )
+    return summary.filter("payloads > 0")
 
 
 def ordered_series(spark: SparkSession, base: str) -> DataFrame:
@@ -194,8 +192,7 @@ def duplicate_samples(spark: SparkSession, base: str) -> DataFrame:
 def fetch_health_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per model and UTC day: requests by outcome, accepted share and late
     arrivals (landed more than an hour after the fetch)."""
-    resp = Landed(spark, base).responses
-    c = ing.annotate_outcomes(resp)
+    c = once(ing.annotate_outcomes(Landed(spark, base).responses_raw).select("response_id", "model_id", "fetched_at", "landed_at", "outcome"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     late = F.unix_micros("landed_at") > F.unix_micros("fetched_at") + F.lit(3_600_000_000)
     g = c.groupBy("model_id", day.alias("fetch_date")).agg(
@@ -234,7 +231,7 @@ def stale_spots(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max_
     at `as_of`, or missing."""
     landed = Landed(spark, base)
     at = _at(as_of)
-    acc = ing.classify_responses(landed.responses).filter(F.col("accepted") & (F.col("fetched_at") <= at))
+    acc = ing.classify_responses(landed.responses_raw).filter(F.col("accepted") & (F.col("fetched_at") <= at))
     last = acc.groupBy("spot_id").agg(F.max("fetched_at").alias("last_accepted"))
     spots = reg.spot_registry(landed.spots).select("spot_id")
     j = spots.join(last, "spot_id", "left")
@@ -267,7 +264,7 @@ def good_hours(spark: SparkSession, base: str, ranges=None) -> DataFrame:
     """Forecast rows passing the ranges (app preset by default), as local
     time, model and the seven measures."""
     landed = Landed(spark, base)
-    kept = scoring.filter_conditions(landed.forecast(), ranges or APP_PRESET)
+    kept = scoring.filter_conditions(landed.forecast(), APP_PRESET | (ranges or {}))
     kz = with_zone(kept, landed.spots)
     return kz.select(
         "response_id",

@@ -34,8 +34,8 @@ def watch_grading(landed: Landed) -> GradingRun:
     return plan_grading(subjects, forecast, WATCH_KEYS, partition_keys=["watch_id"])
 
 
-def pair_grading(landed: Landed, as_of: str = DEFAULT_AS_OF) -> GradingRun:
-    subjects = materialize(pair_subjects(landed, as_of), "pair_grading", f"{landed.base}@{as_of}", "subjects")
+def pair_grading(landed: Landed, as_of: str = DEFAULT_AS_OF, week_from: str | None = None) -> GradingRun:
+    subjects = materialize(pair_subjects(landed, as_of, week_from), "pair_grading", f"{landed.base}@{as_of}", "subjects")
     forecast = materialize(landed.forecast_of(subjects), "pair_grading", f"{landed.base}@{as_of}", "snapshot")
     return plan_grading(subjects, forecast, PAIR_KEYS)
 
@@ -57,9 +57,12 @@ def weekly_outlook(spark: SparkSession, base: str, tolerance: float = DEFAULT_TO
     )
 
 
-def outlook(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Every watched (spot, profile) pair graded at one time `as_of`."""
-    spans = pair_grading(Landed(spark, base), as_of).spans(tolerance)
+def outlook(
+    spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, tolerance: float = DEFAULT_TOLERANCE, week_from: str | None = None
+) -> DataFrame:
+    """Every watched (spot, profile) pair graded at one time `as_of`, for the
+    week from that day on or from `week_from`, a local time of each spot."""
+    spans = pair_grading(Landed(spark, base), as_of, week_from).spans(tolerance)
     return spans.select("spot_id", "profile_id", "span_start", "span_end", "status", "hours")
 
 
@@ -239,6 +242,27 @@ def best_spots_per_profile(spark: SparkSession, base: str, as_of: str = DEFAULT_
     return ranked.filter(F.col("rank") <= top).select("profile_id", "rank", "spot_id", "green_hours", "yellow_hours")
 
 
+def trip_plan(
+    spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, week_from: str = "2026-04-13 00:00:00", tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Where to go each day of a week: per profile and local day, the watched spot with the most green hours.
+
+    Ties go to more yellow hours, then to the lowest spot id. Spots whose
+    newest fetch misses the week take no part.
+    """
+    from swellgrade.functions.timecols import utc_to_local
+
+    run = pair_grading(Landed(spark, base), as_of, week_from)
+    hours = run.hours(tolerance).join(run.subjects.filter("clamped").select(*PAIR_KEYS), PAIR_KEYS, "left_anti")
+    day = utc_to_local(F.col("ts"), F.col("zone")).cast("date").alias("local_date")
+    totals = hours.groupBy(*PAIR_KEYS, day).agg(*[F.count_if(F.col("status") == s).cast("int").alias(s) for s in ("green", "yellow")])
+    best = F.min(F.struct((-F.col("green")).alias("green"), (-F.col("yellow")).alias("yellow"), "spot_id")).alias("best")
+    days = totals.groupBy("profile_id", "local_date").agg(best, F.count("*").cast("int").alias("spots"))
+    return days.select(
+        "profile_id", "local_date", "best.spot_id", (-F.col("best.green")).alias("green_hours"), (-F.col("best.yellow")).alias("yellow_hours"), "spots"
+    )
+
+
 def daily_outlook(spark: SparkSession, base: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Per watch and local calendar day: hours of each grade."""
     from swellgrade.functions.timecols import utc_to_local

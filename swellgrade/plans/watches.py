@@ -84,9 +84,12 @@ def watch_subjects(landed: Landed) -> DataFrame:
     return with_profile_ranges(w, landed.profiles)
 
 
-def pair_subjects(landed: Landed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def pair_subjects(landed: Landed, as_of: str = DEFAULT_AS_OF, week_from: str | None = None) -> DataFrame:
     """Distinct (spot_id, profile_id) of watches, graded at one time `as_of`
-    (a UTC time) from the spot's newest fetch not after it."""
+    (a UTC time) from the spot's newest fetch not after it.
+
+    The week starts on the local day of `as_of`, or at `week_from`, a wall-clock
+    time in each spot's own zone."""
     at = utc_literal(as_of)
     pairs = with_spot_id(landed.watches).select("spot_id", "profile_id").distinct()
     newest = (
@@ -95,5 +98,5 @@ def pair_subjects(landed: Landed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         .agg(F.max("fetched_at").alias("fetched_at"))
     )
     p = with_zone(pairs.join(newest, "spot_id"), landed.spots).withColumn("as_of", at)
-    p = with_week_window(p, "as_of", None)
+    p = with_week_window(p.withColumn("week_from", F.lit(week_from).cast("timestamp_ntz")), "as_of")
     return with_profile_ranges(p, landed.profiles)

@@ -85,6 +85,15 @@ def dedupe_landed(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["spot_id", "fetched_at", "response_id"])
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """One row per response of a table with a row for each landed copy.
+
+    For short results: parse first, then compare copies, so that no body is
+    moved between tasks.
+    """
+    return rows.dropDuplicates(["response_id"])
+
+
 def read_responses(spark: SparkSession, base: str) -> DataFrame:
     """The landed responses, each response_id exactly once."""
     return dedupe_landed(read_table(spark, base, "responses"))

@@ -29,6 +29,21 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert scans and all("landed_at" not in s for s in scans)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest_reports.classify_responses, ingest_reports.fetch_report, ingest_reports.fetch_health_daily, ingest_reports.forecast_summary,
+        ingest_reports.resolve_model_names, ingest_reports.resolve_spot_names, ingest_reports.stale_spots,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_no_body_is_moved_between_tasks(spark, data_dir, query):
+    plan = query(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved
+    assert not any(re.search(r"\b(body|payload|_json)#", columns) for columns in moved)
+
+
 def test_spans_tile_each_window(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     spans = outlook.weekly_outlook(spark, base).collect()
