@@ -44,7 +44,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 _SPACE_NAME = chr(_BYTE_NAMES[ord(" ")])
 _INNER_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}] (?:[\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
-PART_BYTES = 10_000_000
+PART_BYTES = 5_000_000
 # Marks after a word; they form a piece of their own.
 _MARKS = ".,;:!?"
 
@@ -234,15 +234,20 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID)
         encoder, packer = TextEncoder.load(tokenizer_path), zstandard.ZstdCompressor(level=LEVEL)
         gc.freeze()  # the remembered ids hold no cycles, and searching them again and again takes a third of the time
         gc.disable()
-        for batch in batches:
-            rows = []
-            for text_ids in encoder.encode(batch["text"]):
-                ids = text_ids + end
-                rows.append((len(ids) // 4, checksum(ids), packer.compress(ids)))
-            n_tokens, checksums, frames = zip(*rows, strict=True) if rows else ((), (), ())
-            columns = [batch["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(checksums, pa.int64()), pa.array(frames, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "checksum", "frame"])
-        gc.enable()
+        try:
+            for batch in batches:
+                rows = []
+                for text_ids in encoder.encode(batch["text"]):
+                    ids = text_ids + end
+                    rows.append((len(ids) // 4, checksum(ids), packer.compress(ids)))
+                n_tokens, checksums, frames = zip(*rows, strict=True) if rows else ((), (), ())
+                columns = [batch["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(checksums, pa.int64()), pa.array(frames, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "checksum", "frame"])
+        finally:
+            # Spark keeps the worker for later tasks, which need the memory for themselves.
+            gc.unfreeze()
+            gc.enable()
+            pa.default_memory_pool().release_unused()
 
     known = docs.where(F.col("doc_id").isNotNull())
     texts = known.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
