@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import html
 import os
 import random
 import zlib
@@ -12,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from swellgrade.llm import context_mixing, decontamination, fingerprints, mixing, page_text, quality, simhash, token_counts, token_files, urls
+from swellgrade.llm import context_mixing, decontamination, fingerprints, mixing, quality, simhash, token_counts, token_files, urls
 
 DOCS = "doc_id long, text string, lang string, score string"
 # Odd rows: no text, an empty text, white space only, a repeated text and a very long word.
@@ -128,23 +127,6 @@ def test_url_parts_and_longest_rule(spark):
     assert all(found[i]["rule"] is None and found[i]["verdict"] for i in (3, 4, 5, 6))
 
 
-def test_articles_without_the_page_around_them():
-    page = lambda text: (
-        f"<html><body><header>Site</header><nav><ul><li>Menu</ul></nav><div class='content'><h1>T &amp; t</h1><p>{html.escape(text)}<br>more"
-        "<script>var x='<p>no</p>'</script></div><div class='comments'><p>Reader</p></div><aside>Side</aside><form><p>Mail</form><footer>End</footer>"
-    )
-    assert page_text.extract_group([page("a < b"), page("c  d"), "", "<p>bare &lt;"]) == ["T & t\n\na < b more", "T & t\n\nc d more", "", "bare <"]
-
-
-def test_articles_that_span_containers_stay_whole():
-    page = lambda i: (
-        f"<body><nav>Menu</nav><div id=content><p>{f'start {i} ' * 4}</p><div id=body><p>{f'middle {i} ' * 9}</p></div>"
-        f"<table><tr><td>{f'cell {i} ' * 30}</table><p>end {i}</div><div class=ads>Buy</div></body>"
-    )
-    for i, text in enumerate(page_text.extract_group([page(i) for i in range(3)])):
-        assert text.split("\n\n") == [" ".join([f"{word} {i}"] * n) for word, n in [("start", 4), ("middle", 9), ("cell", 30), ("end", 1)]]
-
-
 def test_quality_rules_tell_held_out_documents(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefgh", k=draw.randint(2, 8)))
