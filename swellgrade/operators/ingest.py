@@ -48,8 +48,8 @@ CLEAN_NAME = {v: (v.replace("_kmh", "_kn") if v in KNOT_VARIABLES else v) for v
 BODY_END = "end-of-body"
 
 
-def annotate_outcomes(responses: DataFrame) -> DataFrame:
-    """Adds `payload` (top-level keys), `outcome` and `accepted`.
+def annotate_outcomes(responses: DataFrame, whole: bool = False) -> DataFrame:
+    """Adds `payload` (top-level keys), `outcome` and `accepted`; and the `json` as a variant if `whole`.
 
     Only status-200 bodies are parsed; other statuses are decided first. The
     JSON parser stops after the first value, so a body is parsed as the first
@@ -69,11 +69,8 @@ def annotate_outcomes(responses: DataFrame) -> DataFrame:
         .when(F.col("payload").isNull() | F.col("payload")["fcst"].isNull(), F.lit(NO_DATA))
         .otherwise(F.lit(ACCEPTED))
     )
-    return (
-        with_payload.withColumn("outcome", outcome)
-        .withColumn("accepted", F.col("outcome") == F.lit(ACCEPTED))
-        .drop("_json")
-    )
+    judged = with_payload.withColumn("outcome", outcome).withColumn("accepted", F.col("outcome") == F.lit(ACCEPTED))
+    return judged.withColumnRenamed("_json", "json") if whole else judged.drop("_json")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

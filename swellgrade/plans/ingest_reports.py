@@ -226,6 +226,36 @@ def model_name_map(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def payload_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Every key that accepted payloads have had, in the body and in its `fcst` object, per model and JSON type.
+
+    A key that parsing doesn't look at (`is_read`), or one whose type changed,
+    tells of a change of format that would otherwise pass unnoticed.
+    """
+    accepted = ing.annotate_outcomes(Landed(spark, base).responses_raw, whole=True).filter("accepted")
+
+    def keys(level: str, json: str) -> str:
+        kind = "split_part(split_part(schema_of_variant(e.value), '<', 1), '(', 1)"
+        entries = f"coalesce(map_entries(try_variant_get({json}, '$', 'map<string, variant>')), array())"
+        return f"transform({entries}, e -> named_struct('level', '{level}', 'key', e.key, 'type', {kind}))"
+
+    # One more entry, without a key, counts the response itself.
+    itself = "array(named_struct('level', 'response', 'key', CAST(NULL AS STRING), 'type', CAST(NULL AS STRING)))"
+    entries = F.expr(f"concat({itself}, {keys('body', 'json')}, {keys('fcst', 'payload.fcst')})")
+    found = accepted.select("response_id", "model_id", "fetched_at", F.inline(entries)).dropDuplicates(["response_id", "level", "key"])
+    json_type = F.coalesce(F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])[F.col("type")], F.when(F.col("type").isNotNull(), "number"))
+    counts = found.groupBy("model_id", "level", "key", json_type.alias("json_type")).agg(
+        F.count("*").alias("payloads"), F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    responses = F.max(F.when(F.col("level") == "response", F.col("payloads"))).over(Window.partitionBy("model_id"))
+    is_read = ((F.col("level") == "body") & F.col("key").isin(*ing.BODY_KEYS)) | ((F.col("level") == "fcst") & F.col("key").isin(*ing.FCST_KEYS))
+    shares = counts.withColumns({"share": F.col("payloads") / responses, "is_read": is_read}).filter("level <> 'response'")
+    return shares.select("model_id", "level", "key", "json_type", "payloads", "share", "first_fetched_at", "last_fetched_at", "is_read")
+
+
 def stale_spots(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max_age_hours: float = 24.0) -> DataFrame:
     """Registry spots whose newest accepted data is older than `max_age_hours`
     at `as_of`, or missing."""

@@ -9,7 +9,7 @@ import pytest
 from helpers import MODELS, utc, write_tables
 
 from swellgrade.operators import ingest
-from swellgrade.plans import forecast_quality, outlook
+from swellgrade.plans import forecast_quality, jobs, outlook
 from swellgrade.plans.watches import Landed
 
 START = utc(2026, 3, 2)
@@ -81,3 +81,16 @@ def test_trip_plan_names_the_best_spot_of_each_day(spark, scratch):
     spans = outlook.outlook(spark, base, "2026-03-02 12:00:00", week_from="2026-03-03 06:30:00").filter("spot_id = '2'").orderBy("span_start")
     local = spans.selectExpr("CAST(span_start AS string)", "status", "hours").collect()
     assert [tuple(row) for row in local] == [("2026-03-03 06:00:00", "green", 19), ("2026-03-04 01:00:00", "red", 149)]
+
+
+def test_history_takes_each_hour_from_the_latest_fetch(spark, scratch):
+    """The second fetch has no clouds, so those of the first go on; nothing reaches beyond the third fetch."""
+    second, third = START + hours(3), START + hours(5) + timedelta(minutes=30)
+    responses = [
+        response(1, offsets=(0, 48), TMP=[10, 58], TCDC=[40, 40]), response(2, second, offsets=(0, 9), TMP=[30, 39]),
+        response(3, third, model=21, offsets=(0, 9), TMP=[0, 0]),
+    ]
+    rows = jobs.weather_history(spark, tables(spark, scratch, responses)).selectExpr("variable", "CAST((unix_seconds(ts) - %d) / 3600 AS int) AS hour" % START.timestamp(), "value")
+    found = {(row[0], row[1]): row[2] for row in rows.collect()}
+    expected = {("temperature_c", hour): value for hour, value in enumerate([10, 11, 12, 30, 31, 32])} | {("cloud_cover_pct", hour): 40 for hour in range(6)}
+    assert found == pytest.approx(expected)

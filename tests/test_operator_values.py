@@ -91,3 +91,14 @@ def test_dense_series_ranges_and_chart(spark, base):
     assert by_variable == {"temperature_c": (21.0, 15.0, 35.0, True), "wave_height_m": (1.0, 2.0, 11.0, False)}
     chart = outlook.comparison_series(spark, base).filter("watch_id = 2 AND variable = 'temperature_c'").groupBy("kind", "series").count()
     assert rows(chart, "kind", "series") == [("mean", "mean", 4), ("model", "CONT-7", 4), ("model", "GLOBE-13", 4)]
+
+
+def test_keys_of_payloads_with_their_types(spark, tmp_path):
+    body = lambda **more: json.dumps({"fcst": {"initstamp": 0, "hours": [], "NEW": 1.5}, "id": True} | more)
+    landed = [(i, "1", 3, i, START, START, 200, text) for i, text in enumerate([body(), body(id=None), '{"fcst":[1],"a":1,"a":"x"}', "{}"])]
+    found = ingest_reports.payload_keys(spark, write_tables(spark, str(tmp_path), responses=[*landed, landed[0]]))
+    assert {tuple(row)[1:6] + (row["is_read"],) for row in found.collect()} == {
+        ("body", "fcst", "object", 2, 2 / 3, True), ("body", "fcst", "array", 1, 1 / 3, True), ("body", "a", "string", 1, 1 / 3, False),
+        ("body", "id", "boolean", 1, 1 / 3, False), ("body", "id", "null", 1, 1 / 3, False), ("fcst", "initstamp", "number", 2, 2 / 3, True),
+        ("fcst", "hours", "array", 2, 2 / 3, True), ("fcst", "NEW", "number", 2, 2 / 3, False),
+    }
