@@ -12,6 +12,9 @@ Contexts end at the word's start. So a word has one score per group, and each
 distinct word of the corpus is scored once, however often it occurs. The
 weights, too, are fitted on distinct words, each with its number of uses.
 
+While a text is read, one more predictor learns from the text itself: it
+expects the words used so far. Its weight follows how often it was right.
+
 The distinct words are dealt over ranges of the alphabet, so words that begin
 alike lie together and a range counts its beginnings itself. Counts of contexts
 that ranges share are added up by context and sent back to the ranges that have
@@ -37,6 +40,8 @@ PREDICTORS = 5
 MOST_GROUPS = 5
 # The most frequent words: tasks look them up without a join.
 FREQUENT_WORDS = 60_000
+# Rare words of documents that a task collects before it passes them on.
+MOST_WAITING = 20_000
 # Bytes of distinct words in one range of the alphabet, about.
 RANGE_BYTES = 300_000
 # Distinct beginnings that are scored at a time.
@@ -379,6 +384,48 @@ def text_scores(docs: DataFrame) -> DataFrame:
     )
 
 
+class Reader:
+    """Reads a text word by word, and mixes in what the text itself has taught so far.
+
+    The next word comes from the trained model, or repeats an earlier word of
+    the text, each with the chance that it had so far. The weight between the
+    two is the share of words that were repeats, refined with every word.
+    """
+
+    def __init__(self, words: list[bytes], known: np.ndarray, base: np.ndarray, scores: np.ndarray):
+        self.places = {word: i for i, word in enumerate(words)}
+        self.known, self.base, self.chance = known, base, 10.0**scores
+
+    def read(self, text: str) -> tuple[int, int, int, float, np.ndarray, list[str], np.ndarray]:
+        """Words, bytes, known words, base score and scores by group; and the words that it has no place for, with their uses.
+
+        The trained scores of those words have to be added, once each: only a
+        word's first use comes from the trained model, and for the repeats of a
+        rare word its part is too small to matter.
+        """
+        words = [*text.encode().lower().split(), END.encode()]
+        number = dict.fromkeys(words)
+        number = dict(zip(number, range(len(number)), strict=True))
+        ids = np.fromiter(map(number.__getitem__, words), "int64", len(words))
+        place = np.fromiter((self.places.get(word, -1) for word in number), "int64", len(number))
+        uses = np.bincount(ids)
+        # How often each word had been used before.
+        order = np.argsort(ids, kind="stable")
+        before = np.empty(len(ids), dtype="int64")
+        before[order] = np.arange(len(ids)) - np.repeat(np.cumsum(uses) - uses, uses)
+        repeats = before > 0
+        so_far = np.arange(len(ids))
+        weight = np.where(so_far > 0, (np.cumsum(repeats) - repeats + 0.5) / (so_far + 2), 0.0)
+        again = weight * before / np.maximum(so_far, 1)
+        at = place[ids]
+        has_place = at >= 0
+        scores = np.log10((1 - weight[has_place, None]) * self.chance[at[has_place]] + again[has_place, None]).sum(axis=0)
+        scores = scores + np.log10(np.where(repeats, again, 1 - weight)[~has_place]).sum()
+        found, counts = place[place >= 0], uses[place >= 0]
+        rare = [word.decode() for word, i in zip(number, place.tolist(), strict=True) if i < 0]
+        return len(words), sum(map(len, words)) + len(words), int(counts @ self.known[found]), float(counts @ self.base[found]), scores, rare, uses[place < 0]
+
+
 def _document_sums(docs: DataFrame, scored: DataFrame, groups: int) -> DataFrame:
     """Each document's sums over its words.
 
@@ -386,34 +433,33 @@ def _document_sums(docs: DataFrame, scored: DataFrame, groups: int) -> DataFrame
     Only the rare words of a document travel to their scores.
     """
     top = scored.orderBy(F.desc("times"), "token").limit(FREQUENT_WORDS).toPandas()
-    places = {token: i for i, token in enumerate(top["token"])}
-    values = np.column_stack([top["times"] > 0, top["base"], np.stack(top["scores"].to_list())]) if len(top) else np.empty((0, groups + 2))
-    shared = docs.sparkSession.sparkContext.broadcast((places, values))
+    scores = np.stack(top["scores"].to_list()) if len(top) else np.empty((0, groups))
+    reader = Reader([token.encode() for token in top["token"]], (top["times"] > 0).to_numpy("int64"), top["base"].to_numpy("float64"), scores)
+    shared = docs.sparkSession.sparkContext.broadcast(reader)
+    columns = ["row_id", "doc_id", "n_tokens", "n_bytes", "n_known", "base", "scores", "rare", "uses"]
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, values = shared.value
+        reader = shared.value
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
+            rows, waiting = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = _tokens(text)
-                at = np.fromiter((places.get(token, -1) for token in tokens), "int64", len(tokens))
-                found = values[at[at >= 0]].sum(axis=0)
-                rare = Counter(tokens[i] for i in np.flatnonzero(at < 0))
-                size = sum(map(len, tokens)) if text.isascii() else sum(len(token.encode()) for token in tokens)
-                rows.append((row_id, doc_id, len(tokens), size + len(tokens), int(found[0]), found[1], found[2:], [{"token": k, "n": v} for k, v in rare.items()]))
-                row_id += 1
-            yield pd.DataFrame(rows, columns=["row_id", "doc_id", "n_tokens", "n_bytes", "n_known", "base", "scores", "rare"])
-
-    schema = f"row_id long, doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_bytes long, n_known long, base double, scores array<double>, rare array<struct<token: string, n: long>>"
+                rows.append((row_id, doc_id, *reader.read(text)))
+                row_id, waiting = row_id + 1, waiting + len(rows[-1][-2])
+                if waiting > MOST_WAITING:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, waiting = [], 0
+            yield pd.DataFrame(rows, columns=columns)
+
+    schema = f"row_id long, doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_bytes long, n_known long, base double, scores array<double>, rare array<string>, uses array<long>"
     own = keep(docs.select("doc_id", "text").mapInPandas(add_up, schema), "document-sums")
-    rare = own.select("row_id", F.inline("rare")).join(scored, "token")
+    rare = own.select("row_id", F.inline(F.arrays_zip(F.col("rare").alias("token"), F.col("uses").alias("n")))).join(scored, "token")
     rare = rare.groupBy("row_id").agg(
         F.sum(F.when(F.col("times") > 0, F.col("n")).otherwise(0)).alias("more_known"), F.sum(F.col("n") * F.col("base")).alias("more_base"),
-        *[F.sum(F.col("n") * F.col("scores")[group]).alias(f"more_{group}") for group in range(groups)],
+        *[F.sum(F.col("scores")[group]).alias(f"more_{group}") for group in range(groups)],
     )
     more = lambda name: F.coalesce(name, F.lit(0))
-    return own.drop("rare").join(rare, "row_id", "left").select(
+    return own.drop("rare", "uses").join(rare, "row_id", "left").select(
         "doc_id", "n_tokens", "n_bytes", (F.col("n_known") + more("more_known")).alias("n_known"), (F.col("base") + more("more_base")).alias("base"),
         F.array(*[F.col("scores")[group] + more(f"more_{group}") for group in range(groups)]).alias("scores"),
     )

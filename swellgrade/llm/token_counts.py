@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +22,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 # Nodes of one trie, and pre-tokens whose counts are remembered. What is full is
 # started anew: counts stay the same, only prefixes met again are scored again.
 MOST_NODES, MOST_WORDS = 400_000, 1_000_000
+# Longer pre-tokens, such as texts without spaces, have no beginning worth sharing.
+LONGEST_SHARED = 1_000
 
 
 def zipf_pieces(model_file: str) -> dict[str, float]:
@@ -67,6 +70,8 @@ class PieceTrie:
         known = self.terminal.get(pretoken)
         if known is not None:
             return known
+        if len(pretoken) > LONGEST_SHARED:
+            return self._count_alone(pretoken)
         if len(self.score) > self.most_nodes:
             self.clear()
         path = [0]
@@ -81,6 +86,21 @@ class PieceTrie:
         self.terminal[pretoken] = tokens = self.tokens[path[-1]]
         return tokens
 
+    def _count_alone(self, text: str) -> int:
+        """The count of a very long pre-token, in a few bytes a character and without a trace in the trie."""
+        score, tokens, begun = array("d", [0.0]), array("q", [0]), []
+        for end, character in enumerate(text, 1):
+            size = len(character.encode("utf-8"))
+            best, count = score[-1] + size * self.byte_score, tokens[-1] + size
+            begun = [start for start in (end - 1, *begun) if text[start:end] in self.beginnings]
+            for start in begun:
+                gain = self.beginnings[text[start:end]]
+                if gain is not None and score[start] + gain >= best:
+                    best, count = score[start] + gain, tokens[start] + 1
+            score.append(best)
+            tokens.append(count)
+        return tokens[-1]
+
     def _extend(self, text: str, end: int, path: list[int]) -> int:
         """A new node for text[:end]: the best piece that ends there."""
         size = len(text[end - 1].encode("utf-8"))
@@ -99,8 +119,8 @@ class PieceTrie:
         return len(self.score) - 1
 
 
-def with_token_counts(docs: DataFrame, pieces: dict[str, float], text_col: str = "text", into: str = "n_tokens") -> DataFrame:
-    """`docs` with the number of tokens of each whole text; null and empty texts have 0.
+def with_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
+    """(row, n_tokens): every row of `docs` (text, ...) with the number of tokens of its whole text; null and empty texts have 0.
 
     Pre-tokens are runs without white space, each with the word-start mark in
     front. No shuffle: each task keeps a trie of bounded size.
@@ -113,7 +133,7 @@ def with_token_counts(docs: DataFrame, pieces: dict[str, float], text_col: str =
         for texts in batches:
             yield pd.Series([sum(trie.count(WORD_START + word) for word in (text or "").split()) for text in texts], dtype="int64")
 
-    return docs.withColumn(into, count(F.col(text_col)))
+    return docs.select(F.struct("*").alias("row"), count(F.col("text")).alias("n_tokens"))
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -121,4 +141,4 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str |
     pieces = zipf_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     counted = with_token_counts(docs, pieces)
-    return counted.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), "n_tokens")
+    return counted.select("row.doc_id", F.length(F.coalesce("row.text", F.lit(""))).cast("long").alias("n_chars"), "n_tokens")

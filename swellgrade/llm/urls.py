@@ -5,6 +5,8 @@ All work is DataFrame functions: the fitted trees become nested conditions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ RULES = [
     ("block", "com", "/de/"),
 ]
 # Labelled URLs that the trees are fitted on, about, and suffixes with statistics of their own.
-MOST_LABELLED, MOST_SUFFIXES = 20_000, 500
+MOST_LABELLED = 20_000
 TREES, DEPTH = 10, 4
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -86,38 +88,44 @@ def suffix_of(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
-def fit_filter(urls: DataFrame, most_labelled: int = MOST_LABELLED):
-    """A function from (url, host, path) to the verdict of trees fitted on `urls` (url, verdict).
+Verdict = Callable[[Column, Column, Column, Column], Column]
+
+
+def fit_filter(urls: DataFrame, most_labelled: int = MOST_LABELLED) -> tuple[DataFrame, Verdict]:
+    """How often each host suffix is allowed, and trees fitted on `urls` (url, verdict).
 
-    With no or only one kind of verdict to learn from, all URLs get that one, or `allow`.
+    The first is a stored table (suffix, suffix_share). The second gives the
+    verdict for url, host, path and the suffix's share, which is null for a
+    suffix that no labelled URL has. With no or only one kind of verdict to
+    learn from, all URLs get that one, or `allow`.
     """
     labelled = about(urls.where("verdict in ('allow', 'block')").distinct(), F.col("url"), most_labelled)
     labelled = labelled.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), (F.col("verdict") == "allow").cast("double").alias("label"))
     labelled = keep(labelled.coalesce(8), "labelled-urls")
-    # How often URLs of a host suffix are allowed; suffixes beyond the most frequent ones count as average.
-    by_suffix = labelled.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(F.sum("label").alias("allowed"), F.count("*").alias("n"))
-    suffixes = by_suffix.orderBy(F.desc("n"), "suffix").limit(MOST_SUFFIXES).collect()
     total = labelled.agg(F.avg("label")).first()[0]
+    by_suffix = labelled.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(F.sum("label").alias("allowed"), F.count("*").alias("n"))
+    average = F.lit(float(total or 0))
+    shares = keep(by_suffix.select("suffix", ((F.col("allowed") + 10 * average) / (F.col("n") + 10)).alias("suffix_share")), "url-suffixes")
     if total in (None, 0.0, 1.0):
-        return lambda url, host, path: F.lit("block" if total == 0.0 else "allow")
-    shares = F.create_map(*[F.lit(x) for row in suffixes for x in (row["suffix"], (row["allowed"] + 10 * total) / (row["n"] + 10))])
+        return shares, lambda url, host, path, share: F.lit("block" if total == 0.0 else "allow")
 
-    def features(url: Column, host: Column, path: Column) -> dict[str, Column]:
-        return lexical_features(url, host, path, F.coalesce(shares[suffix_of(host)], F.lit(total)))
+    def features(url: Column, host: Column, path: Column, share: Column) -> dict[str, Column]:
+        return lexical_features(url, host, path, F.coalesce(share, average))
 
-    own = features(F.col("url"), F.col("host"), F.col("path"))
-    sample = keep(labelled.select("label", *[value.alias(name) for name, value in own.items()]), "url-features")
+    own = features(F.col("url"), F.col("host"), F.col("path"), F.col("suffix_share"))
+    measured = labelled.withColumn("suffix", suffix_of(F.col("host"))).join(shares, "suffix")
+    sample = keep(measured.select("label", *[value.alias(name) for name, value in own.items()]), "url-features")
     table = VectorAssembler(inputCols=list(own), outputCol="features").transform(sample)
     boosted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(table)
     roots = [(root_of(tree), float(weight)) for tree, weight in zip(boosted.trees, boosted.treeWeights, strict=True)]
 
-    def verdict(url: Column, host: Column, path: Column) -> Column:
+    def verdict(url: Column, host: Column, path: Column, share: Column) -> Column:
         # One struct keeps the features from being computed once for each tree node.
-        named = F.struct(*[value.alias(name) for name, value in features(url, host, path).items()])
+        named = F.struct(*[value.alias(name) for name, value in features(url, host, path, share).items()])
         margin = lambda f: sum((weight * tree_value(root, [f[name] for name in own]) for root, weight in roots), F.lit(0.0))
         return F.when(F.transform(F.array(named), margin)[0] > 0, "allow").otherwise("block")
 
-    return verdict
+    return shares, verdict
 
 
 def judged(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -129,8 +137,9 @@ def judged(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataF
     """
     parts = pages.select(F.struct("*").alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = parts.withColumn("found", rule_of(F.col("host"), F.col("path"), rules))
-    model = fit_filter(ruled.where("found is not null").select("row.url", "found.verdict"))
-    by_look = model(F.col("row.url"), F.col("host"), F.col("path"))
+    shares, model = fit_filter(ruled.where("found is not null").select("row.url", "found.verdict"))
+    ruled = ruled.withColumn("suffix", suffix_of(F.col("host"))).join(shares, "suffix", "left")
+    by_look = model(F.col("row.url"), F.col("host"), F.col("path"), F.col("suffix_share"))
     return ruled.select("row", "host", "path", "found.rule", F.coalesce("found.verdict", by_look).alias("verdict"))
 
 
