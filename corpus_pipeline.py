@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of the other tables. All but the last return documents with their
-columns unchanged.
+columns unchanged, further columns included. An empty table stays empty in
+every stage. A null text counts as the empty text.
 """
 
 from __future__ import annotations
@@ -21,27 +22,40 @@ from swellgrade.sources.sinks import fresh_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop what the quality rules reject."""
+    """Drop what the quality rules reject. Texts without words are scored by the same rules."""
     return good_documents(spark, docs, folder)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the smallest doc_id.
+
+    Texts without words are one group. Rows that share a doc_id stay together,
+    and rows without one are left out.
+    """
     return one_of_each(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that consist of benchmark passages to a twentieth or more."""
+    """Drop documents that consist of benchmark passages to a twentieth or more.
+
+    Texts without words have no passages and stay. Without benchmark items all stay.
+    """
     return without_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small domains until the domains meet their target weights."""
+    """Repeat documents of small domains until the domains meet their target weights.
+
+    Every row stays at least once, those without words or a language included.
+    """
     return mixed_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the documents' token ids to files; one row per document, read back from them."""
+    """Write the documents' token ids to files; one row per document, read back from them.
+
+    A text without words has its end id only. Rows without a doc_id are left out.
+    """
     return tokenize(spark, docs)
 
 

@@ -23,7 +23,7 @@ RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-# Labelled URLs that the trees are fitted on, about, and suffixes with statistics of their own.
+# Labelled URLs that the trees are fitted on, about.
 MOST_LABELLED = 20_000
 TREES, DEPTH = 10, 4
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

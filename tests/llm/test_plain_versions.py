@@ -118,3 +118,11 @@ def test_the_pipeline_keeps_good_documents_once(spark, scratch):
     assert os.environ["TOKENIZER_DIR"]
     found = {row["doc_id"] for row in corpus_pipeline.run(spark, scratch).collect()}
     assert {i for i in found if i < 900} == set(range(120)) - {5}
+
+
+def test_every_stage_takes_an_empty_table(spark, scratch):
+    empty = lambda schema: spark.createDataFrame([], schema)
+    empty("item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    empty("doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty(DOCS), scratch).count() == 0
