@@ -135,9 +135,9 @@ def target_tokens(have: list[float], domains: list[str], weights: dict[str, floa
     return [scale * weight for weight in wanted]
 
 
-def domain_tokens(rates: DataFrame, domains: list[str], rate: Column | None = None) -> list[float]:
-    """Expected tokens of each domain if documents (n_tokens, posterior) are used at a rate, 1 by default."""
-    uses = F.col("n_tokens") * (F.lit(1.0) if rate is None else rate)
+def domain_tokens(rates: DataFrame, domains: list[str]) -> list[float]:
+    """Expected tokens of each domain if documents (n_tokens, posterior, rate) are used at their rate, or once without one."""
+    uses = F.col("n_tokens") * (F.col("rate") if "rate" in rates.columns else F.lit(1.0))
     return [float(total or 0) for total in rates.agg(*[F.sum(uses * F.col("posterior")[k]) for k in range(len(domains))]).first()]
 
 
@@ -168,8 +168,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     target = target_tokens(domain_tokens(narrow, domains), domains, weights if fitted else None)
     least = 1.0 if weights is None else 0.0
     rate = rate_of(F.col("posterior"), fit_rates(narrow, target, least), least)
-    expected = domain_tokens(narrow, domains, rate)
-    return Mix(measured.withColumn("rate", rate), narrow.withColumn("rate", rate), domains, target, expected)
+    # Stored, so that each document's rate is computed once.
+    rated = keep(narrow.withColumn("rate", rate), "document-rates")
+    return Mix(measured.withColumn("rate", rate), rated, domains, target, domain_tokens(rated, domains))
 
 
 def document_rates(spark: SparkSession, folder: str, weights: dict[str, float] | None = None) -> DataFrame:
