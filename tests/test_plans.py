@@ -84,3 +84,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_each_body_is_parsed_at_one_place_of_the_plan(spark, data_dir):
+    plan = ingest_reports.parse_forecasts(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
