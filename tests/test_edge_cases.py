@@ -183,3 +183,12 @@ def test_tolerance_edge_is_binary_float(spark):
 
     assert grade("wave_period_s", 14.4, 0.0, 12.0) == "red"
     assert grade("precipitation_mm", 2.4, 0.0, 2.0) == "yellow"
+
+
+def test_measures_of_one_row_are_interpolated_over_their_own_gaps(spark):
+    h = 3600
+    rows = [("1", T0, "m", 0, 0.0, 1.0), ("1", T0, "m", h, None, 5.0), ("1", T0, "m", 2 * h, 4.0, None)]
+    s = spark.createDataFrame(rows, "spot_id string, fetched_at timestamp, model string, t long, wave_height_m double, temperature_c double")
+    grids = spark.createDataFrame([("1", T0, 0, 4 * h)], "spot_id string, fetched_at timestamp, ws long, we long")
+    out = resample.interpolate(resample.segments(s), grids).orderBy("k").collect()
+    assert [(r.k, r.wave_height_m, r.temperature_c) for r in out] == [(0, 0.0, 1.0), (1, 2.0, 5.0), (2, 4.0, None)]
