@@ -1,4 +1,4 @@
-"""Hours given more than once for one model of a fetch, on made-up responses."""
+"""Repeated and bad hours of a fetch, on made-up responses."""
 
 from __future__ import annotations
 
@@ -45,3 +45,12 @@ def test_hours_are_not_moved_between_tasks(spark, base):
     plan = ingest_reports.duplicate_samples(spark, base)._jdf.queryExecution().executedPlan().toString()
     moved_by = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert moved_by and not any("ts#" in keys for keys in moved_by)
+
+
+def test_profile_counts_bad_hours_without_unfolding_payloads(spark, tmp_path):
+    odd = response(6, 3, [0, None, 1, 2], [10, "broken", "-"], "made up")
+    words = response(7, 21, ["soon"], [10], "made up")
+    profile = ingest_reports.payload_profile(spark, write_tables(spark, str(tmp_path), responses=[odd, odd, words]))
+    found = {row.response_id: (row.n_hours, row.len_temperature_c, row.no_hours, row.rejected_rows, row.kept_rows) for row in profile.collect()}
+    assert found == {6: (3, 3, False, 1, 2), 7: (1, 1, False, 0, 0)}
+    assert "posexplode" not in profile._jdf.queryExecution().optimizedPlan().toString()
