@@ -38,6 +38,11 @@ def test_hours_of_models_are_not_gathered(spark, scratch):
     assert "collect_list" not in means._jdf.queryExecution().executedPlan().toString()
 
 
+def test_bodies_are_parsed_in_as_many_tasks_as_the_session_asks_for(spark, scratch):
+    landed = Landed(spark, made_up_history(spark, scratch, 2))
+    assert landed.forecast().rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_mean_does_not_depend_on_the_order_of_models(spark):
     values = [0.1, 0.7, 1.3, 2.9, 1e-3, 14.4]
     rest = [None] * 6
