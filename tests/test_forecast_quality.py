@@ -94,3 +94,9 @@ def test_history_takes_each_hour_from_the_latest_fetch(spark, scratch):
     found = {(row[0], row[1]): row[2] for row in rows.collect()}
     expected = {("temperature_c", hour): value for hour, value in enumerate([10, 11, 12, 30, 31, 32])} | {("cloud_cover_pct", hour): 40 for hour in range(6)}
     assert found == pytest.approx(expected)
+
+
+def test_reliability_moves_the_grades_once(spark, scratch):
+    base = tables(spark, scratch, [response(1, TMP=[20, 20]), response(2, START + hours(24), TMP=[20, 20])])
+    plan = forecast_quality.grade_reliability(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Relation") == 1
