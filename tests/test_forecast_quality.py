@@ -96,6 +96,22 @@ def test_history_takes_each_hour_from_the_latest_fetch(spark, scratch):
     assert found == pytest.approx(expected)
 
 
+def test_history_asks_a_fetch_only_for_hours_that_newer_ones_lack(spark, scratch):
+    waves, third, last = START + hours(24), START + hours(30), START + hours(40)
+    responses = [
+        response(1, offsets=(0, 240), TMP=[10, 58]), response(2, waves, offsets=(0, 240), HTSGW=[1, 1]),
+        response(3, third, offsets=(0, 4), TMP=[30, 39]), response(4, last, offsets=(0, 240), TMP=[1, 1], HTSGW=[2, 2]),
+    ]
+    landed = Landed(spark, tables(spark, scratch, responses))
+    hour = lambda name: f"CAST(({name} - {int(START.timestamp())}) DIV 3600 AS int)"
+    found = {tuple(row) for row in jobs.history_grids(landed.forecast()).selectExpr(hour("unix_seconds(fetched_at)"), hour("ws"), hour("we")).collect()}
+    # The third fetch ends before the last begins, so the first is asked for temperatures until then.
+    assert found == {(0, 0, 40), (24, 24, 39), (30, 30, 34), (40, 40, 40)}
+    dense = [response(n, START + timedelta(minutes=n), offsets=(0, 240), TMP=[1, 1]) for n in range(1, 181)]
+    grids = jobs.history_grids(Landed(spark, tables(spark, scratch + "/dense", dense)).forecast())
+    assert [row["we"] - row["ws"] for row in grids.collect()] == [1, 1, 1]
+
+
 def test_reliability_moves_the_grades_once(spark, scratch):
     base = tables(spark, scratch, [response(1, TMP=[20, 20]), response(2, START + hours(24), TMP=[20, 20])])
     plan = forecast_quality.grade_reliability(spark, base)._jdf.queryExecution().optimizedPlan().toString()
