@@ -36,7 +36,7 @@ END_ID = 0
 SKIPPABLE_MAGIC, SEEK_TABLE_MAGIC, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 LEVEL = 3
 # Distinct words, and distinct pieces of words, whose ids a worker remembers; as many older ones wait to be used again.
-MOST_REMEMBERED = 250_000
+MOST_REMEMBERED = 100_000
 # How a byte-level pre-tokenizer splits text, and the characters that stand for bytes in
 # its vocabulary: printable Latin-1 characters for themselves, the others for 256 and up.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
